@@ -41,9 +41,14 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage for models, "
-            "checkpoints and result tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage for models, "
+                "checkpoints and result tables")
+        # A single-machine session has no shared storage to name; give it its own folder.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="reviewlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -56,3 +56,30 @@ def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     target = version_path(path, nxt)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def committed_batches(spark: SparkSession, path: str, prefix: str = "b") -> list[int]:
+    """Numbers of committed batch folders ``<prefix>NNNNNN`` below ``path``."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def batch_path(path: str, number: int, prefix: str = "b") -> str:
+    return f"{path.rstrip('/')}/{prefix}{number:06d}"
+
+
+def read_batches(spark: SparkSession, path: str, schema, prefix: str = "b",
+                 below: int | None = None) -> DataFrame:
+    """Union of committed batch folders (optionally only those numbered below ``below``)."""
+    nums = [n for n in committed_batches(spark, path, prefix) if below is None or n < below]
+    if not nums:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[batch_path(path, n, prefix) for n in nums])
