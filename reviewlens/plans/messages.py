@@ -123,3 +123,173 @@ def approx_frequent_terms(spark, folder, k: int = 1000):
     flat = flatten_review_messages(spark, folder)
     cleaned = flat.select(clean_text("text", stop).alias("c")).filter(F.col("c").isNotNull())
     return R.frequent_terms(cleaned, "c", k)
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an independent
+# statement of what each job returns.
+
+# Unicode white space as Java's (?U)\s matches it.
+_WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_INT = "('UBIGINT', 'BIGINT')"
+
+_REVIEW_OK = f"""(json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.id') = 'VARCHAR', false)
+  AND coalesce(json_type(e, '$.text') = 'VARCHAR', false)
+  AND (json_type(e, '$.rating') IS NULL OR json_type(e, '$.rating') IN ('NULL', 'UBIGINT', 'BIGINT'))
+  AND coalesce(json_type(e, '$.user') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$.user.name') = 'VARCHAR', false))"""
+
+_MESSAGES_CTE = f"""
+WITH distinct_msgs AS (SELECT DISTINCT ON (message_id) * FROM review_messages),
+parsed AS (
+  SELECT m.*, o AS is_obj,
+         CASE WHEN o THEN json_type(data, '$.title') END AS t_type,
+         CASE WHEN o THEN json_type(data, '$.average_rating') END AS a_type,
+         CASE WHEN o AND json_type(data, '$.reviews') = 'ARRAY'
+              THEN json_extract(data, '$.reviews[*]') END AS elems
+  FROM (SELECT *, coalesce(json_valid(data) AND json_type(data) = 'OBJECT', false) AS o FROM distinct_msgs) m
+),
+checked AS (
+  SELECT *, coalesce(is_obj AND t_type = 'VARCHAR' AND a_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                     AND elems IS NOT NULL
+                     AND coalesce(list_bool_and(list_transform(elems, lambda e: {_REVIEW_OK})), true), false) AS valid
+  FROM parsed
+),
+flat AS (
+  SELECT message_id, publish_time, i::INTEGER AS position,
+         json_extract_string(data, '$.title') AS title,
+         json_extract(data, '$.average_rating')::DOUBLE AS average_rating,
+         json_extract_string(elems[i], '$.id') AS review_id,
+         json_extract_string(elems[i], '$.user.name') AS name,
+         json_extract_string(elems[i], '$.text') AS text,
+         CASE WHEN json_type(elems[i], '$.rating') IN {_INT}
+              THEN json_extract(elems[i], '$.rating')::INTEGER END AS rating
+  FROM checked, range(1, len(elems) + 1) AS r(i)
+  WHERE valid
+)"""
+
+FLATTEN_REVIEW_MESSAGES_SQL = _MESSAGES_CTE + """
+SELECT message_id, position, title, average_rating, review_id, name, text, rating FROM flat"""
+
+DEDUPE_REVIEW_MESSAGES_SQL = """
+SELECT DISTINCT ON (message_id) message_id, publish_time, data, attributes, subscription_name
+FROM review_messages"""
+
+SELECT_MESSAGE_PAYLOADS_SQL = "SELECT data FROM review_messages"
+
+QUARANTINE_REVIEW_MESSAGES_SQL = _MESSAGES_CTE + f"""
+SELECT message_id, publish_time, data,
+       CASE WHEN data IS NULL OR regexp_matches(data, '^{_WS}*$') THEN 'empty'
+            WHEN NOT is_obj THEN 'not_json'
+            WHEN t_type IS NULL OR t_type = 'NULL' OR a_type IS NULL
+                 OR json_type(data, '$.reviews') IS NULL THEN 'missing_field'
+            ELSE 'bad_review' END AS reason
+FROM checked WHERE NOT valid"""
+
+MESSAGE_RATING_LISTS_SQL = _MESSAGES_CTE + f"""
+SELECT message_id, ratings, len(ratings)::INTEGER AS n_reviews,
+       len(list_filter(ratings, lambda x: x IS NOT NULL))::INTEGER AS n_rated
+FROM (SELECT message_id,
+             coalesce(list_transform(elems, lambda e: CASE WHEN json_type(e, '$.rating') IN {_INT}
+                                                      THEN json_extract(e, '$.rating')::INTEGER END),
+                      []::INTEGER[]) AS ratings
+      FROM checked WHERE is_obj)"""
+
+MESSAGE_AVERAGE_CHECK_SQL = _MESSAGES_CTE + f""",
+r AS (
+  SELECT message_id, json_extract_string(data, '$.title') AS title,
+         json_extract(data, '$.average_rating')::DOUBLE AS sent_average,
+         list_filter(list_transform(elems, lambda e: CASE WHEN json_type(e, '$.rating') IN {_INT}
+                                                     THEN json_extract(e, '$.rating')::BIGINT END),
+                     lambda x: x IS NOT NULL) AS rs
+  FROM checked WHERE valid)
+SELECT message_id, title, sent_average,
+       CASE WHEN len(rs) = 0 THEN 0.0 ELSE list_sum(rs) / len(rs) END::DOUBLE AS computed_average,
+       len(rs)::INTEGER AS n_rated,
+       abs(sent_average - CASE WHEN len(rs) = 0 THEN 0.0 ELSE list_sum(rs) / len(rs) END) <= 1e-9 AS agrees
+FROM r"""
+
+PARSE_REVIEW_MESSAGES_SQL = f"""
+WITH p AS (
+  SELECT *, coalesce(json_valid(data) AND json_type(data) = 'OBJECT', false) AS o FROM review_messages),
+q AS (
+  SELECT *, CASE WHEN o AND json_type(data, '$.reviews') = 'ARRAY'
+                 THEN json_extract(data, '$.reviews[*]') END AS elems FROM p)
+SELECT message_id, publish_time,
+       CASE WHEN o AND json_type(data, '$.title') = 'VARCHAR' THEN json_extract_string(data, '$.title') END AS title,
+       CASE WHEN o AND json_type(data, '$.average_rating') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN json_extract(data, '$.average_rating')::DOUBLE END AS average_rating,
+       len(elems)::INTEGER AS n_reviews,
+       coalesce(o AND json_type(data, '$.title') = 'VARCHAR'
+                AND json_type(data, '$.average_rating') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                AND elems IS NOT NULL
+                AND coalesce(list_bool_and(list_transform(elems, lambda e: {_REVIEW_OK})), true), false) AS valid
+FROM q"""
+
+STRIP_NON_LETTERS_SQL = _MESSAGES_CTE + f"""
+SELECT message_id, position, regexp_replace(text, '[^a-zA-Z{_WS[1:-1]}]', '', 'g') AS stripped FROM flat"""
+
+_TOKENS = f"""list_filter(regexp_split_to_array(regexp_replace(text, '[^a-zA-Z{_WS[1:-1]}]', '', 'g'), '{_WS}+'),
+                          lambda t: t <> '')"""
+
+_SPLIT = """flatten(list_transform({toks}, lambda t: CASE WHEN lower(t) IN ('cannot', 'gonna', 'gotta', 'wanna', 'gimme', 'lemme')
+                                   THEN [t[1:3], t[4:]] ELSE [t] END))"""
+
+WORD_TOKENS_SQL = _MESSAGES_CTE + f"""
+SELECT message_id, position, {_SPLIT.format(toks=_TOKENS)} AS tokens FROM flat"""
+
+CLEAN_REVIEW_TEXT_SQL = _MESSAGES_CTE + f""",
+stop AS (SELECT coalesce(list(DISTINCT lower(word)), []) AS words FROM stop_words WHERE list_name = 'cleaning')
+SELECT message_id, position, review_id,
+       array_to_string(list_filter(list_transform({_SPLIT.format(toks=_TOKENS)}, lambda t: lower(t)),
+                                   lambda t: NOT list_contains(stop.words, t)), ' ') AS clean_text
+FROM flat, stop"""
+
+RATING_SENTIMENT_SQL = _MESSAGES_CTE + """
+SELECT message_id, position, rating,
+       CASE WHEN rating IN (4, 5) THEN 1 WHEN rating IN (1, 2, 3) THEN 0 END::INTEGER AS code,
+       CASE WHEN rating IN (4, 5) THEN 'Positive' WHEN rating IN (1, 2, 3) THEN 'Negative' ELSE 'Unknown' END AS sentiment
+FROM flat"""
+
+AUC_ROC_OF_RATINGS_SQL = _MESSAGES_CTE + """,
+s AS (SELECT average_rating AS score, CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS label
+      FROM flat WHERE rating IS NOT NULL AND average_rating IS NOT NULL),
+pos AS (SELECT score FROM s WHERE label = 1), neg AS (SELECT score FROM s WHERE label = 0),
+wins AS (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS w
+         FROM pos p, neg n)
+SELECT (SELECT count(*) FROM pos)::BIGINT AS n_positive, (SELECT count(*) FROM neg)::BIGINT AS n_negative,
+       CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN (SELECT w FROM wins) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg))::DOUBLE END AS auc_roc"""
+
+_LATEST_CTE = """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY publish_time DESC, message_id DESC, position ASC) AS rn,
+         count(DISTINCT message_id) OVER (PARTITION BY review_id) AS times_seen,
+         min(publish_time) OVER (PARTITION BY review_id) AS first_seen,
+         max(publish_time) OVER (PARTITION BY review_id) AS last_seen
+  FROM flat WHERE review_id IS NOT NULL),
+latest AS (SELECT review_id, title, name, text, rating, message_id, times_seen::BIGINT AS times_seen,
+                  first_seen, last_seen FROM ranked WHERE rn = 1)"""
+
+LATEST_REVIEW_VERSIONS_SQL = _MESSAGES_CTE + _LATEST_CTE + """
+SELECT * FROM latest"""
+
+REVIEWS_SEEN_AGAIN_SQL = _MESSAGES_CTE + """
+SELECT review_id, count(DISTINCT message_id)::BIGINT AS n_messages,
+       count(DISTINCT coalesce('v' || text, 'null')) > 1 AS text_changed,
+       count(DISTINCT coalesce(CAST(rating AS VARCHAR), 'null')) > 1 AS rating_changed
+FROM flat WHERE review_id IS NOT NULL
+GROUP BY review_id HAVING count(DISTINCT message_id) >= 2"""
+
+BUSINESS_REVIEW_ROLLUP_SQL = _MESSAGES_CTE + _LATEST_CTE + """,
+msgs AS (SELECT json_extract_string(data, '$.title') AS title, count(*) AS n_messages FROM checked WHERE valid GROUP BY 1),
+revs AS (SELECT title, count(*) AS n_reviews, avg(rating) AS avg_rating,
+                count(*) FILTER (WHERE rating = 1) AS ones, count(*) FILTER (WHERE rating = 2) AS twos,
+                count(*) FILTER (WHERE rating = 3) AS threes, count(*) FILTER (WHERE rating = 4) AS fours,
+                count(*) FILTER (WHERE rating = 5) AS fives
+         FROM latest GROUP BY title)
+SELECT m.title, m.n_messages::BIGINT AS n_messages, coalesce(r.n_reviews, 0)::BIGINT AS n_reviews, r.avg_rating,
+       coalesce(r.ones, 0)::BIGINT AS ones, coalesce(r.twos, 0)::BIGINT AS twos,
+       coalesce(r.threes, 0)::BIGINT AS threes, coalesce(r.fours, 0)::BIGINT AS fours,
+       coalesce(r.fives, 0)::BIGINT AS fives
+FROM msgs m LEFT JOIN revs r ON r.title = m.title"""
