@@ -293,3 +293,11 @@ SELECT m.title, m.n_messages::BIGINT AS n_messages, coalesce(r.n_reviews, 0)::BI
        coalesce(r.threes, 0)::BIGINT AS threes, coalesce(r.fours, 0)::BIGINT AS fours,
        coalesce(r.fives, 0)::BIGINT AS fives
 FROM msgs m LEFT JOIN revs r ON r.title = m.title"""
+
+HOURLY_RATINGS_SQL = _MESSAGES_CTE + """,
+per_msg AS (SELECT json_extract_string(data, '$.title') AS title, date_trunc('hour', publish_time) AS hour,
+                   message_id, len(elems) AS n_rev FROM checked WHERE valid),
+m AS (SELECT title, hour, count(*)::BIGINT AS n_messages, sum(n_rev)::BIGINT AS n_reviews FROM per_msg GROUP BY 1, 2),
+r AS (SELECT title, date_trunc('hour', publish_time) AS hour, avg(rating) AS avg_rating FROM flat GROUP BY 1, 2)
+SELECT m.title, m.hour, m.n_messages, m.n_reviews, r.avg_rating
+FROM m LEFT JOIN r ON r.title IS NOT DISTINCT FROM m.title AND r.hour = m.hour"""
