@@ -21,7 +21,7 @@ from reviewlens.operators import naive_bayes as NB
 from reviewlens.operators import terms as TM
 from reviewlens.operators.evaluation import auc_by_part, binned_auc
 from reviewlens.plans.corpus import corpus
-from reviewlens.session import slug, storage_path
+from reviewlens.session import materialize, slug, storage_path
 from reviewlens.sources.tables import read_table, stop_word_list
 
 
@@ -46,7 +46,8 @@ def _stops(spark, folder):
 
 def _report(model: PipelineModel, rows: DataFrame, parts: list[str], score_kind: str) -> DataFrame:
     scored = MD.score(model, rows.select("review_id", "text", "label", "part"), score_kind)
-    return auc_by_part(scored, parts)
+    spark = rows.sparkSession
+    return auc_by_part(materialize(spark, scored.select("part", "label", "score")), parts)
 
 
 def fit_sentiment_svm(spark, folder, rows: DataFrame | None = None) -> PipelineModel:
@@ -119,8 +120,8 @@ def _nb_inputs(spark, folder):
     feats, _ = _stops(spark, folder)
     labelled = _labelled(spark, folder)
     toks = TM.filtered_tokens(labelled, feats, keep=("label",))
-    counts = TM.hashed_counts(toks, keep=("label",))
-    return labelled, counts
+    counts = materialize(spark, TM.hashed_counts(toks, keep=("label",)))
+    return labelled.select("review_id", "label"), counts
 
 
 def naive_bayes_weights(spark, folder):
@@ -130,7 +131,7 @@ def naive_bayes_weights(spark, folder):
 
 def naive_bayes_score_requests(spark, folder):
     feats, _ = _stops(spark, folder)
-    w = naive_bayes_weights(spark, folder)
+    w = materialize(spark, naive_bayes_weights(spark, folder))
     req = read_table(spark, folder, "score_requests").select(
         F.col("request_id").alias("review_id"), "text")
     counts = TM.hashed_counts(TM.filtered_tokens(req.fillna({"text": ""}), feats))
@@ -142,10 +143,11 @@ def naive_bayes_score_requests(spark, folder):
 
 def approx_auc_roc(spark, folder, bins: int = 1000):
     labelled, counts = _nb_inputs(spark, folder)
-    w = NB.weights(counts, labelled.select("review_id", "label"))
+    w = materialize(spark, NB.weights(counts, labelled))
     docs = labelled.select("review_id", "label", F.lit(True).alias("has_text"))
     scored = NB.score(docs, counts.select("review_id", "bucket", "count"), w, "review_id")
-    return binned_auc(scored.select(F.col("probability").alias("score"), "label"), bins=bins)
+    scored = materialize(spark, scored.select(F.col("probability").alias("score"), "label"))
+    return binned_auc(scored, bins=bins)
 
 
 def persist_sentiment_model(spark, folder, overwrite: bool = True):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import NUM_BUCKETS
 from reviewlens.operators import terms as TM
+from reviewlens.session import materialize
 from reviewlens.plans.corpus import corpus
 from reviewlens.sources.tables import stop_word_list
 
@@ -18,7 +19,7 @@ def _filtered(spark, folder, keep=()):
 def _tf_and_df(spark, folder):
     c = corpus(spark, folder)
     n_docs = c.select(F.count("*")).scalar()
-    tf = TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features")))
+    tf = materialize(spark, TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features"))))
     return tf, TM.document_frequency(tf, n_docs)
 
 

@@ -68,3 +68,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where a plan is read by several actions (cut points, totals, the final
+    result): later reads start from the stored copy instead of recomputing the lineage,
+    and the copy survives the loss of executors.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(storage_path(spark, "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
