@@ -30,19 +30,25 @@ def build_messages(search: DataFrame, reviews_resp: DataFrame) -> DataFrame:
 PUBLISHED_SCHEMA = "message_key string, run_id bigint, business_id string, payload string"
 
 
-def publish(spark: SparkSession, messages: DataFrame, topic_path: str) -> DataFrame:
+def publish(spark: SparkSession, messages: DataFrame, topic_path: str, text_path: str | None = None) -> DataFrame:
     """Write messages of runs not yet published as one new batch folder; return what was written.
 
-    The folder commits atomically; a failed write raises and nothing is reported.
+    The folder commits atomically; a failed write raises and nothing is reported.  With
+    ``text_path`` the same batch is also written as UTF-8 JSON lines (one message per
+    line), the form a file-based message consumer or a Kafka producer takes.
     """
     done = V.read_batches(spark, topic_path, PUBLISHED_SCHEMA)
     new = (messages.join(done.select("run_id").distinct(), "run_id", "left_anti")
                    .select(F.concat_ws(":", F.col("run_id").cast("string"), "business_id").alias("message_key"),
                            "run_id", "business_id", "payload"))
     nums = V.committed_batches(spark, topic_path)
-    target = V.batch_path(topic_path, (max(nums) if nums else 0) + 1)
+    number = (max(nums) if nums else 0) + 1
+    target = V.batch_path(topic_path, number)
     new.write.mode("overwrite").parquet(target)
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
+    written = spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
+    if text_path is not None:
+        written.select("payload").write.mode("overwrite").text(V.batch_path(text_path, number))
+    return written
 
 
 def run_summary(search: DataFrame, reviews_resp: DataFrame) -> DataFrame:

@@ -183,6 +183,14 @@ def score_requests_adhoc(spark, folder):
     return scored.select("request_id", "text", "prediction", sentiment_name("prediction").alias("sentiment"))
 
 
+def score_sentences(spark, folder, sentences: list[str]) -> DataFrame:
+    """Score a few literal sentences with the saved pipeline: text, prediction, sentiment."""
+    model = sentiment_model(spark, folder)
+    df = spark.createDataFrame([(t,) for t in sentences], "text string")
+    scored = MD.score(model, df)
+    return scored.select("text", "prediction", sentiment_name("prediction").alias("sentiment"))
+
+
 def score_review_corpus(spark, folder, write: bool = True):
     """Backfill predictions for every training review; written to a predictions table."""
     model = sentiment_model(spark, folder)

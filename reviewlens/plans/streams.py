@@ -116,3 +116,22 @@ def business_sentiment_summary(spark, folder):
                                     n("Negative").alias("n_negative"), n("Unknown").alias("n_unknown"))
     pn = F.col("n_positive") + F.col("n_negative")
     return agg.withColumn("share_positive", F.when(pn > 0, F.col("n_positive") / pn))
+
+
+def business_sentiment_trend(spark, folder):
+    """Per business title and publish month: scored delivered reviews and their positive share.
+
+    Reads the scoring job's results (scoring first what is not yet consumed), so the
+    trend follows exactly the predictions appended to the results table.
+    """
+    log = _state(spark, "score_review_messages", folder, "log")
+    drain(spark, folder, read_table(spark, folder, "review_messages"), log)
+    rows = S.read_log(spark, log).filter(F.col("kind") == "result")
+    month = F.trunc(F.to_date("publish_time"), "MM").alias("month")
+
+    def n(v):
+        return F.count(F.when(F.col("sentiment") == v, 1))
+    agg = rows.groupBy("title", month).agg(F.count("*").alias("n_reviews"), n("Positive").alias("n_positive"),
+                                           n("Negative").alias("n_negative"))
+    pn = F.col("n_positive") + F.col("n_negative")
+    return agg.withColumn("share_positive", F.when(pn > 0, F.col("n_positive") / pn))
