@@ -76,7 +76,8 @@ def hashed_counts(tokens: DataFrame, num_buckets: int = hashing.NUM_BUCKETS,
                   .groupBy("review_id", *keep, "bucket").agg(F.count("*").cast("int").alias("count")))
 
 
-def top_terms_by_label(corpus: DataFrame, stop_words: Iterable[str], k: int = 20) -> DataFrame:
+def top_terms_by_label(corpus: DataFrame, stop_words: Iterable[str], k: int = 20,
+                       slices: int = 256) -> DataFrame:
     """Per label, the k terms found in most reviews (empty token excluded)."""
     labelled = corpus.withColumn("label", label_ge4("stars"))
     n_by_label = labelled.groupBy("label").agg(F.count("*").alias("_n"))
@@ -84,9 +85,17 @@ def top_terms_by_label(corpus: DataFrame, stop_words: Iterable[str], k: int = 20
     terms = (toks.select("review_id", "label", F.explode(F.array_distinct("filtered")).alias("term"))
                  .filter(F.col("term") != "")
                  .groupBy("label", "term").agg(F.count("*").alias("doc_freq")))
-    w = Window.partitionBy("label").orderBy(F.desc("doc_freq"), F.asc("term"))
-    # Per-label rank is computed after a per-label top-k cut of each partition's terms.
-    ranked = (terms.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
+    # Two-stage top-k: terms are spread over hash slices of each label and each slice
+    # keeps its own k best, so the final per-label ranking sees at most slices x k rows
+    # instead of the whole vocabulary of a label in one task.  Exact, because every
+    # overall top-k term is among the k best of its own slice.
+    by_doc_freq = (F.desc("doc_freq"), F.asc("term"))
+    sliced = terms.withColumn("_slice", F.pmod(F.xxhash64("term"), F.lit(slices)))
+    w_slice = Window.partitionBy("label", "_slice").orderBy(*by_doc_freq)
+    candidates = (sliced.withColumn("_r", F.row_number().over(w_slice))
+                        .filter(F.col("_r") <= k).drop("_r", "_slice"))
+    w = Window.partitionBy("label").orderBy(*by_doc_freq)
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return (ranked.join(F.broadcast(n_by_label), "label")
                   .select(F.col("label").cast("int"), F.col("rank").cast("int"), "term", "doc_freq",
                           (F.col("doc_freq") / F.col("_n")).alias("share")))
