@@ -29,7 +29,8 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    # Casting to an empty struct succeeds only for objects and copies no fields.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def as_list(v: Column, path: str = "$") -> Column:

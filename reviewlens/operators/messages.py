@@ -29,6 +29,18 @@ def dedupe(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["message_id"])
 
 
+def dedupe_parsed(raw: DataFrame, data_col: str = "data") -> DataFrame:
+    """``dedupe`` plus the parsed payload ``_v``, parsed once per distinct message.
+
+    The parse sits in the aggregate's result, so filters on validity stay above it
+    instead of being pushed below and re-parsing the text once per check.
+    """
+    others = [c for c in raw.columns if c != "message_id"]
+    return raw.groupBy("message_id").agg(
+        *[F.first(c).alias(c) for c in others],
+        J.parse(F.first(data_col)).alias("_v"))
+
+
 def _review_ok(e: Column) -> Column:
     user = J.get(e, "$.user")
     rating = J.get(e, "$.rating")
@@ -47,8 +59,7 @@ def parse(raw: DataFrame, data_col: str = "data") -> DataFrame:
     ``title``, ``average_rating``, ``n_reviews``, ``valid`` and ``reason`` (NULL when
     valid; else empty, not_json, missing_field or bad_review, the first that applies).
     """
-    v = J.parse(F.col(data_col))
-    df = raw.withColumn("_v", v)
+    df = raw if "_v" in raw.columns else raw.withColumn("_v", J.parse(F.col(data_col)))
     v = F.col("_v")
     title_v = J.get(v, "$.title")
     avg_v = J.get(v, "$.average_rating")
@@ -134,4 +145,4 @@ def average_check(valid: DataFrame) -> DataFrame:
 
 def read_valid_flat(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct valid messages flattened to reviews (the common start of scoring jobs)."""
-    return flatten(valid_messages(parse(dedupe(raw))), keep=keep)
+    return flatten(valid_messages(parse(dedupe_parsed(raw))), keep=keep)

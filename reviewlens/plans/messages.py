@@ -24,7 +24,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_distinct(spark, folder):
-    return M.parse(M.dedupe(_raw(spark, folder)))
+    return M.parse(M.dedupe_parsed(_raw(spark, folder)))
 
 
 def select_message_payloads(spark: SparkSession, folder: str, view_name: str = "reviews") -> DataFrame:
