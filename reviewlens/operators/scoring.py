@@ -77,8 +77,8 @@ def consumed_ids(log: DataFrame) -> DataFrame:
 
 
 def unconsumed(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """Raw messages (one per id) not yet recorded in the outcome log."""
-    return M.dedupe(raw).join(consumed_ids(log), "message_id", "left_anti")
+    """Raw messages (one per id, payload parsed once) not yet recorded in the outcome log."""
+    return M.dedupe_parsed(raw).join(consumed_ids(log), "message_id", "left_anti")
 
 
 def write_batch(spark: SparkSession, raw: DataFrame, log_path: str, number: int,

@@ -90,9 +90,9 @@ def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, ch
         if paths:
             seen = (spark_.read.schema(UPSERT_SCHEMA).parquet(*paths)
                     .filter(F.col("kind") == "message").select("message_id"))
-            new = M.dedupe(batch).join(seen, "message_id", "left_anti")
+            new = M.dedupe_parsed(batch).join(seen, "message_id", "left_anti")
         else:
-            new = M.dedupe(batch)
+            new = M.dedupe_parsed(batch)
         parsed = M.parse(new)
         valid = M.valid_messages(parsed)
         latest = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
