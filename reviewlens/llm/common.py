@@ -31,6 +31,12 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """The ids and texts alone, ready for functions of this package that run in Python workers."""
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", docs["text"].cast("string").alias("text"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared storage folder and continue from that copy.
 

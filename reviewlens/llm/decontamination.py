@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reviewlens.llm.common import read_documents, slices
+from reviewlens.llm.common import read_documents, slices, texts
 
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
 INDEX_CHARS = 1 << 21
@@ -153,7 +153,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_slices = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // INDEX_CHARS)
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits long"
-    own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    own = texts(docs)
 
     def search(shared):
         def find(batches):

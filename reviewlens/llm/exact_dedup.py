@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, stored
+from reviewlens.llm.common import read_documents, stored, texts
 
 #: Texts in a bucket on average; a filter of this size takes some 75 KB.
 BUCKET_ROWS = 1 << 16
@@ -34,7 +34,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
                 ["doc_id", "digest", "n_bytes", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (texts(docs)
             .mapInArrow(digest, f"doc_id {kind}, digest binary, n_bytes long, key long"))
 
 

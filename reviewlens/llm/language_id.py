@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, slices
+from reviewlens.llm.common import read_documents, slices, texts
 from reviewlens.llm.learning import fold, labelled_sample
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array(top, pa.float64()), pa.array(worded & (top >= model.accept_from), pa.bool_())],
                 ["doc_id", "lang_pred", "score", "accepted"])
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (texts(docs)
             .mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, accepted boolean"))
 
 

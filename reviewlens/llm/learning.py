@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.common import texts
+
 
 def fold(modulus: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``modulus``."""
@@ -19,7 +21,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple
     """
     chosen = (labels.filter("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = (texts(docs)
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").collect())
     return sorted(((r["doc_id"], r["text"] or "", r["label"]) for r in rows), key=str)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.common import read_documents, stored
+from reviewlens.llm.common import read_documents, stored, texts
 from reviewlens.session import storage_path
 
 BLANK = b" \t\n\v\f\r"
@@ -43,7 +43,7 @@ def document_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
                                               pa.array(keys, pa.binary())], ["doc_id", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.filter("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    return (texts(docs.filter("doc_id is not null"))
             .mapInArrow(lines, f"doc_id {kind}, key binary"))
 
 

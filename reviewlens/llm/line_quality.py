@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, slices
+from reviewlens.llm.common import read_documents, slices, texts
 from reviewlens.llm.learning import fit_calibration, fold, labelled_sample, sigmoid
 
 #: Kinds of bytes whose share of a line is a feature.
@@ -149,7 +149,7 @@ def score_quality(docs: DataFrame, chain: LineChain, threshold: float = 0.7) ->
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array((scores >= threshold).astype(np.int32))],
                 ["doc_id", "score", "predicted"])
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (texts(docs)
             .mapInArrow(score, f"doc_id {kind}, score double, predicted int"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlens.llm.common import read_documents, slices, stored
+from reviewlens.llm.common import read_documents, slices, stored, texts
 
 
 class TokenIds:
@@ -69,7 +69,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: i
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(cut, schema)
+    return texts(docs).mapInArrow(cut, schema)
 
 
 class OpenWindows:

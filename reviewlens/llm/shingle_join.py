@@ -9,15 +9,16 @@ shingle sets themselves decide.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from reviewlens.llm.common import read_documents, stored
+from reviewlens.llm.common import read_documents, stored, texts
 from reviewlens.llm.components import components
 
 #: Bytes of the short sketch that screens pairs.
@@ -119,7 +120,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ["doc_id", "n_shingles", "content", "sketch", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+    return (texts(docs).mapInArrow(
         sign, f"doc_id {kind}, n_shingles long, content binary, sketch binary, keys array<long>"))
 
 
@@ -131,7 +132,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
             own = [shingle_set(x.as_py() or b"", words, hashes).tobytes() for x in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["id", "shingles"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sets, f"id {kind}, shingles binary")
+    return texts(docs).mapInArrow(sets, f"id {kind}, shingles binary")
 
 
 def verified(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +167,50 @@ def verified(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int)
     return stored(screened.filter("same").select("a", "b").unionByName(checked), "links")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int = 1000) -> DataFrame:
+    """Pairs ``a, b`` of unconnected documents of a part whose sketches are near enough for a link.
+
+    ``parts`` has ``key, id, root``.  The documents of a part are dealt into blocks of about
+    ``block``, and every two blocks meet in one place, where sketches are compared in memory: only
+    pairs that pass become rows.
+    """
+    bands = SizeBands(percent)
+    id_type = to_arrow_type(parts.schema["id"].dataType)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        place = np.stack([table[c].to_numpy() for c in ("key", "i", "j")])
+        cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1), table.num_rows]
+        _, roots = np.unique(table["root"].to_numpy(), return_inverse=True)
+        sizes, mine = table["n"].to_numpy(), table["mine"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+        found = []
+        for low, high in zip(cuts, cuts[1:]):
+            inner = place[1, low] == place[2, low]
+            for x in range(low, high):
+                if not inner and mine[x] != place[1, low]:
+                    continue  # between two blocks, each document of the first meets the second
+                others = np.arange(x + 1 if inner else low, high)
+                others = others[(roots[others] != roots[x]) & (inner | (mine[others] != mine[x]))]
+                apart = np.bitwise_count(sketches[others] ^ sketches[x]).sum(axis=1, dtype=np.int64)
+                near = others[apart <= bands.differ(sizes[others] + sizes[x])]
+                found += [(x, y) for y in near.tolist()]
+        a, b = (pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1))
+        ids = table["id"].combine_chunks()
+        return pa.table([ids.take(a).cast(id_type), ids.take(b).cast(id_type)], ["a", "b"])
+
+    own = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
+    blocks = parts.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = (parts.join(blocks, "key").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "id", "root"))
+    places = 1 + parts.count() // 20_000
+    kind = parts.schema["id"].dataType.simpleString()
+    return (dealt.join(own, "id").withColumn("place", F.pmod(F.xxhash64("key", "i", "j"), F.lit(places)))
+            .groupBy("place").applyInArrow(compare, f"a {kind}, b {kind}").distinct())
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
     """Rows ``doc_id, n_shingles, component_id``: which documents links connect.
 
     Two documents link when their sets of ``words``-word shingles have a Jaccard similarity of at
@@ -176,8 +220,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     a null id has a null component.  An empty table gives no rows.
 
     Not all pairs of a group are formed.  Where documents agree in a part, each is first compared
-    with one of them; two rounds with other choices follow.  Only documents that agree in a part
-    and are still not connected are then compared one by one, so no link that connects is lost.
+    with one of them; up to ``rounds`` rounds with other choices follow while they find links.  Only
+    documents that agree in a part and are still not connected are then compared one by one, so no
+    link that connects is lost.
     """
     signed = stored(signatures(docs, words, percent), "signatures")
     met = (signed.filter("doc_id is not null").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
@@ -200,16 +245,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return stored(rows.join(spread.select("key"), "key", "left_semi"), "open-parts")
 
     open_parts = still_apart(with_roots(met.select("key", "id")))
-    # In each part that is open, one document of every component meets one of the smallest other.
-    for order in (F.xxhash64("id"), F.xxhash64("id", F.lit(1))):
+    for seed in range(rounds):
+        # In each open part, the other components meet one document of another choice.
+        order = F.xxhash64("id", F.lit(seed))
         chosen = open_parts.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("root", order).alias("other"))
         pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b").distinct()
-        links = links.unionByName(verified(pairs, signed, sets, percent))
+        more = verified(pairs, signed, sets, percent)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
         roots = components(links)
         open_parts = still_apart(with_roots(open_parts.select("key", "id")))
-    sides = [open_parts.select("key", F.col("id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
-    rest = reduce(lambda x, y: x.join(y, "key"), sides).filter("root_a < root_b").select("a", "b").distinct()
-    roots = components(links.unionByName(verified(rest, signed, sets, percent)))
+    more = verified(near_in_blocks(open_parts, signed, percent), signed, sets, percent)
+    if not more.isEmpty():
+        roots = components(links.unionByName(more))
     return (signed.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents
+from reviewlens.llm.common import read_documents, texts
 from reviewlens.llm.learning import fit_calibration, fold, labelled_sample, sigmoid
 
 BLOCK = 64
@@ -139,7 +139,7 @@ def score_toxicity(docs: DataFrame, examples: NearestExamples, threshold: float
                  pa.array([[str(i) for i in x] for x in nearest], pa.list_(pa.string())), pa.array(terms, pa.list_(pa.string()))],
                 ["doc_id", "score", "predicted", "nearest", "terms"])
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+    return (texts(docs).mapInArrow(
         score, f"doc_id {kind}, score double, predicted int, nearest array<string>, terms array<string>"))
 
 
