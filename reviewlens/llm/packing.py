@@ -9,7 +9,9 @@ looks up the place of every piece by its length and its rank among the pieces of
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,21 +23,38 @@ from tokenizers import Tokenizer
 from reviewlens.llm.common import read_documents, slices, stored, texts
 
 
+#: A full stop or comma beside anything but white space, a Latin letter or a digit: one word with it.
+#: The bytes are UTF-8; C3 97 and C3 B7 are the multiplication and division signs.
+JOINED = re.compile(rb"[.,](?:(?<=[^A-Za-z0-9\s\x80-\xbf].)|(?<=[^\xc3][\x80-\xbf].)|(?<=\xc3[\x97\xb7].)"
+                    rb"|(?=[^A-Za-z0-9\s\xc3])|(?=\xc3[\x97\xb7]))", re.DOTALL)
+
+
 class TokenIds:
-    """Token ids of texts by the tokenizer's library, which sees every recent word once."""
+    """Token ids of texts by the tokenizer's library, which sees every recent word once.
+
+    The tokenizer must lower-case words, drop white space and take punctuation for words of its own.
+    Up to ``most_words`` words are kept with their ids.
+    """
 
-    def __init__(self, path: str, most_words: int = 300_000):
-        self.library, self.most_words, self.known = Tokenizer.from_file(path), most_words, {}
+    def __init__(self, path: str, most_words: int = 600_000):
+        self.library, self.most_words, self.words = Tokenizer.from_file(path), most_words, {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids.  No token spans ASCII white space, so the runs between are encoded."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        known, split = self.known, [text.split() for text in texts]
-        new = list(set().union(*split).difference(known))
-        for run, encoded in zip(new, self.library.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
-            known[run] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, runs)) for runs in split]
+        """Little-endian 32-bit ids.  No token spans ASCII white space, so the runs between are encoded.
+
+        Case and single full stops or commas are taken off first, so that more runs are known.
+        """
+        if len(self.words) > self.most_words:
+            self.words.clear()
+        split = []
+        for text in texts:
+            if b"<|" not in text and not JOINED.search(text):
+                text = text.lower().replace(b".", b" . ").replace(b",", b" , ")
+            split.append(text.split())
+        new = list(set().union(*split).difference(self.words))
+        for word, encoded in zip(new, self.library.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
+            self.words[word] = array("I", encoded.ids).tobytes()
+        return [b"".join(map(self.words.__getitem__, runs)) for runs in split]
 
 
 @lru_cache(maxsize=2)
