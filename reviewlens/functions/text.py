@@ -76,8 +76,8 @@ def feature_tokens(text: Column | str) -> Column:
     text made only of white space gives no token.
     """
     t = F.lower(_col(text))
-    return (F.when(t.rlike(r"^\s+$"), F.array().cast("array<string>"))
-            .otherwise(F.split(F.regexp_replace(t, r"\s+$", ""), _ASCII_SPACE, -1)))
+    return (F.when(t.rlike(r"^\s+\z"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(t, r"\s+\z", ""), _ASCII_SPACE, -1)))
 
 
 def remove_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:

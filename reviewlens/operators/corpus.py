@@ -110,9 +110,10 @@ def business_average_stars(businesses: DataFrame, corpus: DataFrame) -> DataFram
 
 def distinct_reviewers(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Exact distinct reviews and HyperLogLog++ distinct users per business."""
-    return (raw.groupBy("business_id")
-               .agg(F.countDistinct("review_id").alias("exact_reviews"),
-                    F.approx_count_distinct("user_id", relative_error).alias("approx_users")))
+    # Apart, so that one sketch for each business crosses the shuffle and not one for each review.
+    reviews = raw.groupBy("business_id").agg(F.countDistinct("review_id").alias("exact_reviews"))
+    users = raw.groupBy("business_id").agg(F.approx_count_distinct("user_id", relative_error).alias("approx_users"))
+    return reviews.join(users, "business_id")
 
 
 def length_quantiles(corpus: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LinearSVC, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Tokenizer, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Tokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -79,19 +79,13 @@ def naive_bayes_pipeline(feature_stop_words) -> Pipeline:
     return Pipeline(stages=feature_stages(feature_stop_words, None, False) + [clf])
 
 
-def gbt_pipeline(feature_stop_words, cleaning_stop_words=None, seed: int = 42,
-                 tree_features: int = 1024) -> Pipeline:
-    """Boosted trees on the TF-IDF features, through a univariate feature selector.
+def gbt_pipeline(feature_stop_words, cleaning_stop_words=None, seed: int = 42) -> Pipeline:
+    """Boosted trees on the TF-IDF features.
 
-    Spark's tree learner stores every training row as a dense array of binned feature
-    values, so 2^18 hashed features would cost 1 MB per row.  An ANOVA F-test selector,
-    fitted on the training rows like every other stage, passes the ``tree_features``
-    most informative columns on; ten trees of depth 5 use at most 310 splits anyway.
+    Spark's tree learner stores every training row as a dense array of binned values, so columns
+    that are constant on the training rows are left out first: no tree can split on them.
     """
-    selector = (UnivariateFeatureSelector(featuresCol="features", outputCol="selected", labelCol="label",
-                                          selectionMode="numTopFeatures")
-                .setFeatureType("continuous").setLabelType("categorical")
-                .setSelectionThreshold(tree_features))
+    selector = VarianceThresholdSelector(featuresCol="features", outputCol="selected", varianceThreshold=0.0)
     clf = GBTClassifier(featuresCol="selected", labelCol="label", maxIter=10, maxDepth=5, seed=seed)
     return Pipeline(stages=feature_stages(feature_stop_words, cleaning_stop_words, True) + [selector, clf])
 

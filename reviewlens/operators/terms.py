@@ -18,6 +18,7 @@ from reviewlens.functions import hashing
 from reviewlens.functions.labels import label_ge4
 from reviewlens.functions.text import feature_tokens, remove_stop_words
 from reviewlens.operators.joins import hot_split_join
+from reviewlens.session import materialize
 
 
 def tokenize(corpus: DataFrame) -> DataFrame:
@@ -53,13 +54,22 @@ def tf_idf(tf: DataFrame, df_table: DataFrame) -> DataFrame:
 def vocabulary(df_table: DataFrame, vocab_size: int = 1 << 18) -> DataFrame:
     """The ``vocab_size`` most frequent terms with their totals and 0-based index.
 
-    Ranking keeps at most ``vocab_size`` rows per partition and merges them, so the
-    final single ordered pass is bounded by the vocabulary size parameter.
+    Terms are dealt out in ranges of their order and numbered inside each; the sizes of the ranges
+    before give the rest of the index.  No task sees more than its range.
     """
-    top = (df_table.select("term", "total_count", "doc_freq")
-                   .orderBy(F.desc("total_count"), F.asc("term")).limit(vocab_size))
-    w = Window.orderBy(F.desc("total_count"), F.asc("term"))
-    return top.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
+    spark = df_table.sparkSession
+    order = (F.desc("total_count"), F.asc("term"))
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, as ranges may be cut elsewhere when the plan runs again.
+    ranged = materialize(spark, df_table.select("term", "total_count", "doc_freq")
+                         .repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return (ranged.join(F.broadcast(starts.filter(F.col("_start") < vocab_size)), "_range")
+                  .withColumn("index", (F.col("_start") + own).cast("int")).filter(F.col("index") < vocab_size)
+                  .drop("_range", "_start"))
 
 
 def count_vectors(tf: DataFrame, vocab: DataFrame) -> DataFrame:

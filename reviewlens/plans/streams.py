@@ -33,20 +33,10 @@ def score_review_messages(spark, folder):
     return S.results(S.read_log(spark, log))
 
 
-def drain_review_messages(spark, folder, runs: int = 2):
-    """Run the batch job ``runs`` times over the raw table; later runs add nothing new."""
-    log = _state(spark, "drain_review_messages", folder, "log")
-    raw = read_table(spark, folder, "review_messages")
-    for _ in range(runs):
-        drain(spark, folder, raw, log)
-    return S.results(S.read_log(spark, log))
-
-
-def _stream_outcomes(spark, folder, job, model=None, stop=None, restarts: int = 2):
+def _stream_outcomes(spark, folder, job, model=None, stop=None):
     log = _state(spark, job, folder, "log")
     ckpt = _state(spark, job, folder, "checkpoint")
-    for _ in range(restarts):
-        SM.run_outcome_stream(spark, table_path(folder, "review_messages"), log, ckpt, model, stop)
+    SM.run_outcome_stream(spark, table_path(folder, "review_messages"), log, ckpt, model, stop)
     return S.read_log(spark, log)
 
 
@@ -64,11 +54,10 @@ def stream_score_messages(spark, folder):
     return S.results(_stream_outcomes(spark, folder, "stream_score_messages", model, stop))
 
 
-def stream_upsert_reviews(spark, folder, restarts: int = 2):
+def stream_upsert_reviews(spark, folder):
     table = _state(spark, "stream_upsert_reviews", folder, "reviews")
     ckpt = _state(spark, "stream_upsert_reviews", folder, "checkpoint")
-    for _ in range(restarts):
-        SM.run_upsert_stream(spark, table_path(folder, "review_messages"), table, ckpt)
+    SM.run_upsert_stream(spark, table_path(folder, "review_messages"), table, ckpt)
     out = SM.read_reviews_table(spark, table)
     if out is None:
         from reviewlens.operators.reviews import latest_versions
@@ -78,11 +67,10 @@ def stream_upsert_reviews(spark, folder, restarts: int = 2):
     return out
 
 
-def hourly_ratings_stream(spark, folder, restarts: int = 2):
+def hourly_ratings_stream(spark, folder):
     table = _state(spark, "hourly_ratings_stream", folder, "hourly")
     ckpt = _state(spark, "hourly_ratings_stream", folder, "checkpoint")
-    for _ in range(restarts):
-        SM.run_hourly_stream(spark, table_path(folder, "review_messages"), table, ckpt)
+    SM.run_hourly_stream(spark, table_path(folder, "review_messages"), table, ckpt)
     return SM.read_hourly(spark, table)
 
 

@@ -8,6 +8,7 @@ never invent a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -47,8 +48,8 @@ def storage_root(spark: SparkSession) -> str:
                 "checkpoints and result tables")
         # A single-machine session has no shared storage to name; give it its own folder.
         import tempfile
-        root = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -58,8 +59,9 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
 
 
 def slug(text: str) -> str:
-    """A file-name-safe token for a data folder or parameter value."""
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.normpath(text)).strip("_") or "default"
+    """A file-name-safe token for a data folder or parameter value; different texts never share one."""
+    text = os.path.normpath(text)
+    return f"{re.sub(r'[^A-Za-z0-9_.-]+', '_', text).strip('_')}-{hashlib.sha256(text.encode()).hexdigest()[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

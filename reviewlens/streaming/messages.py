@@ -20,7 +20,8 @@ from reviewlens.operators import reviews as R
 from reviewlens.operators import scoring as S
 from reviewlens.sources import versioned as V
 
-LATE_ROWS = "3 days"
+#: Rows exactly three days late still count.
+LATE_ROWS = "3 days 1 second"
 
 
 def message_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None) -> DataFrame:

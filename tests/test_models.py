@@ -105,3 +105,12 @@ def test_closed_form_naive_bayes_equals_ml_stage(spark, corpus):
     for r in MD.score(model, train, "probability").collect():
         assert ours[r.review_id].prediction == r.prediction
         assert math.isclose(ours[r.review_id].probability, r.score, abs_tol=1e-9)
+
+
+def test_trees_get_every_column_that_varies(spark, corpus):
+    train, _ = corpus
+    model = MD.fit(MD.gbt_pipeline(["the"], ["the"]), train)
+    vectors = [r.features for r in model.transform(train).select("features").collect()]
+    columns = {int(i) for v in vectors for i in v.indices}
+    varying = {i for i in columns if len({float(v[i]) for v in vectors}) > 1}
+    assert set(model.stages[-2].selectedFeatures) == varying
