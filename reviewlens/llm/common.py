@@ -6,6 +6,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pathlib import Path
 
@@ -37,16 +38,54 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", docs["text"].cast("string").alias("text"))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own below the shared storage folder; an open ``scratch_tables`` deletes it."""
+    path = storage_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    for made in _scratch[-1:]:
+        made.append(path)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared storage folder and continue from that copy.
 
     Later reads start from the files, so the work is done once and survives lost executors.
-    Every call takes a new folder.
+    Every call takes a new folder.  Inside ``scratch_tables`` the folder goes when the block ends.
     """
-    ship_package(df.sparkSession)
-    path = storage_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
+    spark = df.sparkSession
+    ship_package(spark)
+    path = new_folder(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+#: The folders made by each open block of ``scratch_tables``.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes in this block when it ends.
+
+    Results that outlive the block are written with ``kept_table``.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        hadoop, configuration = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _scratch.pop():
+            folder = hadoop.Path(path)
+            folder.getFileSystem(configuration).delete(folder, True)
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, but the table outlives the open block of ``scratch_tables``."""
+    open_blocks, _scratch[:] = list(_scratch), []
+    try:
+        return stored(df, name)
+    finally:
+        _scratch[:] = open_blocks
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.common import read_documents, stored, texts
-from reviewlens.session import storage_path
+from reviewlens.llm.common import kept_table, new_folder, read_documents, scratch_tables, stored, texts
 
 BLANK = b" \t\n\v\f\r"
 
@@ -54,6 +53,7 @@ class LineRuns:
         self.spark, self.merge_at = spark, merge_at
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
+        self.names: list[str] = []
 
     def __iter__(self):
         return (run for level in self.levels for run in level)
@@ -61,9 +61,15 @@ class LineRuns:
     def _write(self, rows: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
         (rows.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
-         .option("path", storage_path(self.spark, "tables", name)).saveAsTable(name))
+         .option("path", new_folder(self.spark, "line-run")).saveAsTable(name))
+        self.names.append(name)
         return self.spark.table(name)
 
+    def forget(self) -> None:
+        """Take the runs out of the catalog; their files stay."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def add(self, rows: DataFrame) -> None:
         """Store new keys as a run; a level with ``merge_at`` runs becomes one run of the next."""
         run, level = self._write(rows), 0
@@ -102,6 +108,7 @@ def repeated_lines(lines: DataFrame, n_batches: int = 3) -> DataFrame:
         dropped.append(stored(batch.join(owners, "key").filter("doc_id > owner").select("doc_id", "key"), "dropped"))
         if n < len(cuts):
             runs.add(fresh.select("key", "owner"))
+    runs.forget()
     return reduce(DataFrame.unionByName, dropped)
 
 
@@ -114,8 +121,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     stays null and counts as one empty line.  Rows of one id count as one document, rows without
     an id keep all lines, and a text that loses every line becomes empty.
     """
-    drops = (repeated_lines(stored(document_lines(docs, least_chars), "document-lines"))
-             .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list("key").alias("_drops")))
+    with scratch_tables(docs.sparkSession):
+        drops = (repeated_lines(stored(document_lines(docs, least_chars), "document-lines"))
+                 .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list("key").alias("_drops")))
+        drops = kept_table(drops, "lines-to-drop")
     kept = docs.drop("n_lines", "n_dropped")
     columns_kept = kept.columns
     schema = T.StructType([*kept.schema.fields, T.StructField("n_lines", T.LongType()),

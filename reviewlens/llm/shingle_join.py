@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reviewlens.llm.common import read_documents, stored, texts
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored, texts
 from reviewlens.llm.components import components
 
 #: Bytes of the short sketch that screens pairs.
-SKETCH_BYTES = 256
+SKETCH_BYTES = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,7 +135,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return texts(docs).mapInArrow(sets, f"id {kind}, shingles binary")
 
 
-def verified(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked.  Equal sets are; sketches that differ too much are not."""
     bands = SizeBands(percent)
 
@@ -162,7 +162,13 @@ def verified(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int)
     screened = stored(pairs.join(left, "a").join(right, "b")
                       .select("a", "b", "n", "m", "x", "y", (F.col("c") == F.col("d")).alias("same"))
                       .mapInArrow(near, f"a {kind}, b {kind}, same boolean"), "screened-pairs")
-    checked = (screened.filter("not same").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    open_pairs = screened.filter("not same")
+    # The ids are stored first, so while they are few Spark sends them to the texts and not the reverse.
+    ids = stored(open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().coalesce(8), "pair-ids")
+    if ids.isEmpty():
+        return screened.select("a", "b")
+    sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), words), "shingle-sets")
+    checked = (open_pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                .select("a", "b", "x", "y").mapInArrow(linked, f"a {kind}, b {kind}"))
     return stored(screened.filter("same").select("a", "b").unionByName(checked), "links")
 
@@ -224,16 +230,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
     documents that agree in a part and are still not connected are then compared one by one, so no
     link that connects is lost.
     """
+    with scratch_tables(docs.sparkSession):
+        return kept_table(_connect(docs, words, percent, rounds), "near-duplicates")
+
+
+def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFrame:
     signed = stored(signatures(docs, words, percent), "signatures")
     met = (signed.filter("doc_id is not null").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
            .withColumn("first", F.min("id").over(Window.partitionBy("key")))
            .withColumn("last", F.max("id").over(Window.partitionBy("key"))).filter("first < last"))
     met = stored(met, "agreeing-parts")
-    meeting = met.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(meeting, "doc_id", "left_semi"), words), "shingle-sets")
-
     links = verified(met.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
-                     signed, sets, percent)
+                     signed, docs, words, percent)
     roots = components(links)
 
     def with_roots(rows):
@@ -250,13 +258,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
         order = F.xxhash64("id", F.lit(seed))
         chosen = open_parts.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("root", order).alias("other"))
         pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b").distinct()
-        more = verified(pairs, signed, sets, percent)
+        more = verified(pairs, signed, docs, words, percent)
         if more.isEmpty():
             break
         links = links.unionByName(more)
         roots = components(links)
         open_parts = still_apart(with_roots(open_parts.select("key", "id")))
-    more = verified(near_in_blocks(open_parts, signed, percent), signed, sets, percent)
+    more = verified(near_in_blocks(open_parts, signed, percent), signed, docs, words, percent)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
     return (signed.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")

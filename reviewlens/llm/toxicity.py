@@ -38,12 +38,11 @@ class NearestExamples:
     def __init__(self, rows: list[tuple], neighbours: int = 15, most_terms: int = 2000):
         self.neighbours, self.known = neighbours, {}
         labels = np.array([int(label) for *_, label in rows], np.float64)
-        counts = [Counter(run for run in text.split()) for _, text, _ in rows]
         toxic, clean = Counter(), Counter()
         for of, label in ((toxic, 1), (clean, 0)):
-            for runs, own in zip(counts, labels):
+            for (_, text, _), own in zip(rows, labels):
                 if own == label:
-                    found = {t for run in runs for t in word_terms(run)}
+                    found = {t for run in set(text.split()) for t in word_terms(run)}
                     of.update(found if label else found & toxic.keys())
             if label:
                 for term in [t for t, n in of.items() if n < 3]:
@@ -60,7 +59,7 @@ class NearestExamples:
         terms = sorted(kept, key=lambda t: (-excess[t], t))[:most_terms]
         self.terms = {t: i + 1 for i, t in enumerate(terms)}
         self.idf = np.array([1.0, *(np.log(len(rows) / (toxic[t] + clean[t])) for t in terms)])
-        vectors = [self._vector(runs) for runs in counts]
+        vectors = [self._vector(Counter(text.split())) for _, text, _ in rows]
         # Examples with like terms share a block, which makes the bounds tight.
         order = sorted(range(len(rows)), key=lambda i: (vectors[i][0].tolist(), i))
         self.ids, self.labels = [rows[i][0] for i in order], labels[order] if order else labels
@@ -68,8 +67,10 @@ class NearestExamples:
         for at, i in enumerate(order):
             self.weights[vectors[i][0], at] = vectors[i][1]
         self.bounds = self.weights.reshape(len(terms) + 1, -1, BLOCK).max(axis=2)
-        votes = np.array([self._vote(*self._nearest(*vectors[i], without=at)) for at, i in enumerate(order)])
-        self.curve = fit_calibration(votes, self.labels) if len(rows) else (0.0, -30.0)
+        # Evenly spaced examples, each judged by all others, calibrate the score.
+        judged = range(0, len(order), max(1, len(order) // 2000))
+        votes = np.array([self._vote(*self._nearest(*vectors[order[at]], without=at)) for at in judged])
+        self.curve = fit_calibration(votes, self.labels[list(judged)]) if len(rows) else (0.0, -30.0)
         self.known = {}
 
     def _vector(self, runs: Counter) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +157,7 @@ def drop_toxic(docs: DataFrame, examples: NearestExamples, threshold: float = 0.
     return docs.mapInArrow(keep, docs.schema)
 
 
-def train_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 8000) -> NearestExamples:
+def train_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 6000) -> NearestExamples:
     """An index of up to ``most_examples`` documents that ``labels`` (``doc_id, toxic``) marks."""
     return NearestExamples(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), most_examples))
 
