@@ -225,8 +225,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
     smallest id that links reach, the document's own included.  Rows of one id form one document;
     a null id has a null component.  An empty table gives no rows.
 
-    Not all pairs of a group are formed.  Where documents agree in a part, each is first compared
-    with one of them; up to ``rounds`` rounds with other choices follow while they find links.  Only
+    Not all pairs of a group are formed.  Each document is first compared with one of those that it
+    agrees with in a part; up to ``rounds`` rounds with other choices follow while they find links.  Only
     documents that agree in a part and are still not connected are then compared one by one, so no
     link that connects is lost.
     """
@@ -234,13 +234,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
         return kept_table(_connect(docs, words, percent, rounds), "near-duplicates")
 
 
+def likeliest(meetings: DataFrame) -> DataFrame:
+    """For each ``a`` the one ``b`` that it meets in most parts, so pairs stay as few as documents."""
+    counts = meetings.groupBy("a", "b").agg(F.count("*").alias("n"))
+    return counts.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+
+
 def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFrame:
     signed = stored(signatures(docs, words, percent), "signatures")
     met = (signed.filter("doc_id is not null").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
            .withColumn("first", F.min("id").over(Window.partitionBy("key")))
            .withColumn("last", F.max("id").over(Window.partitionBy("key"))).filter("first < last"))
     met = stored(met, "agreeing-parts")
-    links = verified(met.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
+    links = verified(likeliest(met.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))),
                      signed, docs, words, percent)
     roots = components(links)
 
@@ -257,8 +263,8 @@ def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFram
         # In each open part, the other components meet one document of another choice.
         order = F.xxhash64("id", F.lit(seed))
         chosen = open_parts.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("root", order).alias("other"))
-        pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b").distinct()
-        more = verified(pairs, signed, docs, words, percent)
+        pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b")
+        more = verified(likeliest(pairs), signed, docs, words, percent)
         if more.isEmpty():
             break
         links = links.unionByName(more)
