@@ -132,8 +132,12 @@ class PassageIndex:
                 continue
             ends = ends + firsts
             # Backwards from its end, the same alignment tells where a passage starts.
+            # It may be shorter than its pattern, so characters that match nothing come first.
+            most = int(self.budgets.max())
+            none = np.full(most, 0xFFFFFFFE, np.uint32)
             _, back = align([self.passages[part[j][1]][::-1] for j in good],
-                            [codes[part[j][0]][:ends[j]][::-1] for j in good], 1 + int(self.budgets.max()))
+                            [np.concatenate([none, codes[part[j][0]][:ends[j]][::-1]]) for j in good], 1 + 2 * most)
+            back -= most
             rows += [(part[j][0], self.items[part[j][1]], max(0, int(ends[j] - b)), int(min(ends[j], len(codes[part[j][0]]))),
                       int(edits[j])) for j, b in zip(good, back)]
         return rows

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored, texts
 from reviewlens.llm.components import components
 
-#: Bytes of the short sketch that screens pairs.
+#: Bytes of the shortest sketch that screens pairs; sketches have two bits at least for each shingle.
 SKETCH_BYTES = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,11 +90,26 @@ class SizeBands:
 
 
 def short_sketch(shingles: np.ndarray) -> bytes:
-    """The parity of the shingles that fall on each of the sketch's bits."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (8 * SKETCH_BYTES), minlength=8 * SKETCH_BYTES)
+    """The parity of the shingles that fall on each of the sketch's bits, a power of two of them."""
+    n = max(8 * SKETCH_BYTES, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % n, minlength=n)
     return np.packbits((bits & 1).astype(np.uint8)).tobytes()
 
 
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch as it would be with ``size`` bytes: its halves meet bit on bit."""
+    words = np.frombuffer(sketch, np.uint64)
+    while 8 * len(words) > size:
+        words = words[:len(words) // 2] ^ words[len(words) // 2:]
+    return words
+
+
+def distance(x: bytes, y: bytes) -> int:
+    """In how many bits two sketches differ, at the length of the shorter one."""
+    size = min(len(x), len(y))
+    return int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum(dtype=np.int64))
+
+
 @lru_cache(maxsize=1)
 def word_hashes() -> WordHashes:
     return WordHashes()
@@ -142,7 +157,7 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     def near(batches):
         for batch in batches:
             n, m, x, y, same = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n", "m", "x", "y", "same"))
-            far = [not s and int.from_bytes(p, "big").__xor__(int.from_bytes(q, "big")).bit_count() > bands.differ(int(i + j))
+            far = [not s and distance(p, q) > bands.differ(int(i + j))
                    for i, j, p, q, s in zip(n, m, x, y, same)]
             yield batch.filter(pa.array([not f for f in far], pa.bool_())).select(["a", "b", "same"])
 
@@ -189,16 +204,20 @@ def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int
         cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1), table.num_rows]
         _, roots = np.unique(table["root"].to_numpy(), return_inverse=True)
         sizes, mine = table["n"].to_numpy(), table["mine"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+        sketches = table["sketch"].to_pylist()
         found = []
         for low, high in zip(cuts, cuts[1:]):
+            if high - low < 2:
+                continue
             inner = place[1, low] == place[2, low]
+            size = min(map(len, sketches[low:high]))
+            own = np.stack([folded(x, size) for x in sketches[low:high]])
             for x in range(low, high):
                 if not inner and mine[x] != place[1, low]:
                     continue  # between two blocks, each document of the first meets the second
                 others = np.arange(x + 1 if inner else low, high)
                 others = others[(roots[others] != roots[x]) & (inner | (mine[others] != mine[x]))]
-                apart = np.bitwise_count(sketches[others] ^ sketches[x]).sum(axis=1, dtype=np.int64)
+                apart = np.bitwise_count(own[others - low] ^ own[x - low]).sum(axis=1, dtype=np.int64)
                 near = others[apart <= bands.differ(sizes[others] + sizes[x])]
                 found += [(x, y) for y in near.tolist()]
         a, b = (pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1))
