@@ -2,15 +2,13 @@
 
 Every shingle of a document flips one bit of a sketch, so two sketches differ in no more bits
 than the sets differ in shingles.  A pair over the similarity bound may differ in few shingles;
-cut into more parts than that, their sketches agree in a whole part.  Documents of like size meet
-on such parts, the Hamming distance of short sketches turns most chance meetings away, and the
-shingle sets themselves decide.
+cut into more parts than that, their sketches agree in some whole parts.  Documents of like size
+meet on such parts; as linked ones agree in several, each leaves out those that most others hold.
+The Hamming distance of short sketches turns chance meetings away, and the shingle sets decide.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,27 +24,38 @@ SKETCH_BYTES = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of recent words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * ODD
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
+#: A random number for each byte, the same for a letter in upper and lower case.
+BYTE_VALUES = _mixed(_mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + ODD))
+IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+def word_hashes(text: bytes, piece: int = 1 << 20) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order; long texts are read in pieces that end at a space."""
+    found, start = [np.empty(0, np.uint64)], 0
+    while start < len(text):
+        end = text.find(b" ", start + piece)
+        end = len(text) if end < 0 else end
+        own = np.frombuffer(text, np.uint8, end - start, start)
+        ink = np.flatnonzero(~IS_SPACE[own])
+        if len(ink):
+            first = np.flatnonzero(np.diff(ink, prepend=-2) > 1)
+            sizes = np.diff(first, append=len(ink))
+            weights = np.cumprod(np.full(sizes.max(), ODD))[np.arange(len(ink)) - np.repeat(first, sizes)]
+            found.append(_mixed(np.add.reduceat(BYTE_VALUES[own[ink]] * weights, first) + sizes.astype(np.uint64)))
+        start = end
+    return np.concatenate(found)
+
+
+def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Sorted hashes of the different shingles of a text: ``words`` words, or all if there are fewer."""
-    own = text.lower().split()
-    if not own:
-        return np.empty(0, np.uint64)
-    own = np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own))
+    own = word_hashes(text)
+    if not len(own):
+        return own
     width = min(words, len(own))
     mixed = np.full(len(own) - width + 1, width, np.uint64)
     for k in range(width):
@@ -58,8 +67,9 @@ class SizeBands:
     """Bands of set sizes, each with as many sketch parts as its pairs need.
 
     Two linked sets differ in at most ``(1 - s) / (1 + s)`` of the sum of their sizes, for a
-    similarity ``s`` of ``percent``.  Parts without shingles say nothing when they agree, so there
-    are a few parts to spare; a document with still more empty parts uses those as keys too.
+    similarity ``s`` of ``percent``.  There are a quarter more parts than that, so linked sets agree
+    in many.  Parts without shingles say nothing when they agree and are no keys, unless a document
+    has so many of them that no other part need agree.
     """
 
     def __init__(self, percent: int):
@@ -71,22 +81,28 @@ class SizeBands:
         """In how many shingles two linked sets can differ whose sizes add up to ``sizes``."""
         return (100 - self.percent) * sizes // (100 + self.percent)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The parts of the sketch in the document's own band, and in the next if partners can lie there."""
+    def keys(self, shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The parts of the sketch in the document's own band, and in the next if partners can lie there.
+
+        Each comes with the number of them that every partner shares at least.  The lowest bit of a
+        part is that of its band, which tells the two bands of a document apart.
+        """
         n, found = len(shingles), []
         if not n:
-            return shingles
+            return found
         band = int(np.searchsorted(self.tops, n))
         for b in (band, band + 1) if 100 * n // self.percent > self.tops[band] else (band,):
             most = self.differ(2 * self.tops[b])
-            spare = 1 + most // 20 if most else 0
+            spare = 1 + most // 4 if most else 0
             parts = most + 1 + spare
-            part = (_mixed(shingles + np.uint64(7)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            flips, held = np.zeros(parts, np.uint64), np.bincount(part.astype(np.int64), minlength=parts)
-            np.bitwise_xor.at(flips, part.astype(np.int64), shingles)
+            part = ((_mixed(shingles + np.uint64(7)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            flips, held = np.zeros(parts, np.uint64), np.bincount(part, minlength=parts)
+            np.bitwise_xor.at(flips, part, shingles)
             own = _mixed(flips + _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(b << 40)))
-            found.append(own if parts - np.count_nonzero(held) > spare else own[held > 0])
-        return np.concatenate(found)
+            own = own & ~np.uint64(1) | np.uint64(b & 1)
+            bare = parts - np.count_nonzero(held)
+            found.append((max(1, 1 + spare - bare), own if bare > spare else own[held > 0]))
+        return found
 
 
 def short_sketch(shingles: np.ndarray) -> bytes:
@@ -110,56 +126,77 @@ def distance(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum(dtype=np.int64))
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows ``doc_id, n_shingles, content, sketch, keys``; ``content`` is equal for equal sets."""
-    bands = SizeBands(percent)
+    """Rows ``doc_id, n_shingles, content, sketch, bands``; ``content`` is equal for equal sets.
+
+    ``bands`` holds ``shared, keys`` as ``SizeBands.keys`` gives them.
+    """
+    size_bands = SizeBands(percent)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    band_type = pa.list_(pa.struct([("shared", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
     def sign(batches):
-        hashes = word_hashes()
         for batch in batches:
             rows = []
             for text in batch.column("text").cast(pa.binary()):
-                own = shingle_set(text.as_py() or b"", words, hashes)
-                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), short_sketch(own), bands.keys(own).view(np.int64)))
-            sizes, contents, sketches, keys = zip(*rows) if rows else ((), (), (), ())
-            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys], dtype=np.int64)]).astype(np.int32)
+                own = shingle_set(text.as_py() or b"", words)
+                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), short_sketch(own), size_bands.keys(own)))
+            sizes, contents, sketches, found = zip(*rows) if rows else ((), (), (), ())
+            flat = [band for bands in found for band in bands]
+            ends = np.cumsum([0, *(len(keys) for _, keys in flat)]).astype(np.int32)
+            keys = np.concatenate([np.empty(0, np.uint64), *(keys for _, keys in flat)]).view(np.int64)
+            bands = pa.StructArray.from_arrays(
+                [pa.array([shared for shared, _ in flat], pa.int32()), pa.ListArray.from_arrays(ends, pa.array(keys))],
+                fields=list(band_type.value_type))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
-                 pa.array(sketches, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys) if keys else [], pa.int64()))],
-                ["doc_id", "n_shingles", "content", "sketch", "keys"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(sketches, pa.binary()),
+                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), bands)],
+                ["doc_id", "n_shingles", "content", "sketch", "bands"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts(docs).mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, content binary, sketch binary, keys array<long>"))
+    return texts(docs).mapInArrow(
+        sign, f"doc_id {kind}, n_shingles long, content binary, sketch binary, bands array<struct<shared: int, keys: array<long>>>")
+
+
+def equal_sets(signed: DataFrame) -> DataFrame:
+    """Rows ``doc_id, content, first`` of the documents whose set a document with a smaller id has too."""
+    own = signed.filter("doc_id is not null and n_shingles > 0").select("doc_id", "content")
+    groups = own.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return own.join(groups.drop("last"), "content").filter("doc_id > first").select("doc_id", "content", "first").distinct()
+
+
+def agreeing_parts(signed: DataFrame) -> DataFrame:
+    """Rows ``key, id`` of the parts on which documents meet: any two linked ones do on one at least.
+
+    If partners share ``m`` parts, they still share one when each leaves out its ``m - 1`` parts
+    that most documents hold.  That drops whoever meets others in fewer parts, and spares the rest
+    the parts that stem from widespread passages.
+    """
+    held = (signed.filter("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
+            .select(F.explode("band.keys").alias("key"), F.col("doc_id").alias("id"), "band.shared")
+            .withColumn("held", F.count("*").over(Window.partitionBy("key"))).filter("held > 1"))
+    widest_first = Window.partitionBy("id", F.col("key").bitwiseAND(1)).orderBy(F.desc("held"), "key")
+    return held.withColumn("place", F.row_number().over(widest_first)).filter("place >= shared").select("key", "id")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Rows ``id, shingles``: the sorted 64-bit shingle hashes of each document."""
     def sets(batches):
-        hashes = word_hashes()
         for batch in batches:
-            own = [shingle_set(x.as_py() or b"", words, hashes).tobytes() for x in batch.column("text").cast(pa.binary())]
+            own = [shingle_set(x.as_py() or b"", words).tobytes() for x in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["id", "shingles"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return texts(docs).mapInArrow(sets, f"id {kind}, shingles binary")
 
 
 def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are linked.  Equal sets are; sketches that differ too much are not."""
+    """The pairs ``a, b`` that are linked.  Only those whose sketches are near enough have their sets compared."""
     bands = SizeBands(percent)
 
     def near(batches):
         for batch in batches:
-            n, m, x, y, same = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n", "m", "x", "y", "same"))
-            far = [not s and distance(p, q) > bands.differ(int(i + j))
-                   for i, j, p, q, s in zip(n, m, x, y, same)]
-            yield batch.filter(pa.array([not f for f in far], pa.bool_())).select(["a", "b", "same"])
+            n, m, x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n", "m", "x", "y"))
+            keep = [distance(p, q) <= bands.differ(int(i + j)) for i, j, p, q in zip(n, m, x, y)]
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     def linked(batches):
         for batch in batches:
@@ -171,21 +208,16 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    own = signed.select("doc_id", "n_shingles", "content", "sketch").dropDuplicates(["doc_id", "content"])
-    left = own.toDF("a", "n", "c", "x")
-    right = own.toDF("b", "m", "d", "y")
-    screened = stored(pairs.join(left, "a").join(right, "b")
-                      .select("a", "b", "n", "m", "x", "y", (F.col("c") == F.col("d")).alias("same"))
-                      .mapInArrow(near, f"a {kind}, b {kind}, same boolean"), "screened-pairs")
-    open_pairs = screened.filter("not same")
+    own = signed.select("doc_id", "n_shingles", "sketch")
+    screened = stored(pairs.join(own.toDF("a", "n", "x"), "a").join(own.toDF("b", "m", "y"), "b")
+                      .select("a", "b", "n", "m", "x", "y").mapInArrow(near, f"a {kind}, b {kind}").distinct(), "screened-pairs")
     # The ids are stored first, so while they are few Spark sends them to the texts and not the reverse.
-    ids = stored(open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().coalesce(8), "pair-ids")
+    ids = stored(screened.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
     if ids.isEmpty():
-        return screened.select("a", "b")
+        return screened
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), words), "shingle-sets")
-    checked = (open_pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-               .select("a", "b", "x", "y").mapInArrow(linked, f"a {kind}, b {kind}"))
-    return stored(screened.filter("same").select("a", "b").unionByName(checked), "links")
+    return stored(screened.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                  .select("a", "b", "x", "y").mapInArrow(linked, f"a {kind}, b {kind}"), "links")
 
 
 def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int = 1000) -> DataFrame:
@@ -244,8 +276,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
     smallest id that links reach, the document's own included.  Rows of one id form one document;
     a null id has a null component.  An empty table gives no rows.
 
-    Not all pairs of a group are formed.  Each document is first compared with one of those that it
-    agrees with in a part; up to ``rounds`` rounds with other choices follow while they find links.  Only
+    Documents with equal sets are linked at once, and one of them stands for all.  Not all pairs of a
+    group are formed.  Each document is first compared with one of those that it
+    agrees with in a part; up to ``rounds`` rounds with other choices follow while they link many.  Only
     documents that agree in a part and are still not connected are then compared one by one, so no
     link that connects is lost.
     """
@@ -260,42 +293,43 @@ def likeliest(meetings: DataFrame) -> DataFrame:
 
 
 def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFrame:
-    signed = stored(signatures(docs, words, percent), "signatures")
-    met = (signed.filter("doc_id is not null").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-           .withColumn("first", F.min("id").over(Window.partitionBy("key")))
-           .withColumn("last", F.max("id").over(Window.partitionBy("key"))).filter("first < last"))
-    met = stored(met, "agreeing-parts")
-    links = verified(likeliest(met.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))),
-                     signed, docs, words, percent)
+    everyone = stored(signatures(docs, words, percent), "signatures")
+    copies = stored(equal_sets(everyone), "equal-sets")
+    signed = everyone.join(copies, ["doc_id", "content"], "left_anti")
+    open_parts = stored(agreeing_parts(signed), "agreeing-parts")
+    links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     roots = components(links)
-
-    def with_roots(rows):
-        return (rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-
-    def still_apart(rows):
-        """The agreeing parts whose documents are not all connected yet."""
-        spread = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        return stored(rows.join(spread.select("key"), "key", "left_semi"), "open-parts")
-
-    open_parts = still_apart(with_roots(met.select("key", "id")))
-    for seed in range(rounds):
+    for seed in range(rounds + 1):
         # In each open part, the other components meet one document of another choice.
-        order = F.xxhash64("id", F.lit(seed))
+        open_parts = still_apart(open_parts, roots)
+        if open_parts.isEmpty():
+            break
+        order = F.xxhash64("id", F.lit(seed)) if seed else F.col("id")
         chosen = open_parts.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("root", order).alias("other"))
         pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b")
         more = verified(likeliest(pairs), signed, docs, words, percent)
-        if more.isEmpty():
+        found = more.count()
+        if found:
+            links = links.unionByName(more)
+            roots = components(links)
+        if 20 * found < open_parts.select("id").distinct().count():
             break
-        links = links.unionByName(more)
-        roots = components(links)
-        open_parts = still_apart(with_roots(open_parts.select("key", "id")))
-    more = verified(near_in_blocks(open_parts, signed, percent), signed, docs, words, percent)
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
-    return (signed.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    open_parts = still_apart(open_parts, roots)
+    if not open_parts.isEmpty():
+        more = verified(near_in_blocks(open_parts, signed, percent), signed, docs, words, percent)
+        if not more.isEmpty():
+            roots = components(links.unionByName(more))
+    return (everyone.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
+def still_apart(parts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows ``key, id, root`` of the agreeing parts whose documents are not all connected yet."""
+    rows = parts.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    spread = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return stored(rows.join(spread.select("key"), "key", "left_semi"), "open-parts")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return near_duplicate_groups(read_documents(spark, folder), words=4, percent=85)
