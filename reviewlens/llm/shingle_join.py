@@ -237,7 +237,9 @@ def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int
         _, roots = np.unique(table["root"].to_numpy(), return_inverse=True)
         sizes, mine = table["n"].to_numpy(), table["mine"].to_numpy()
         sketches = table["sketch"].to_pylist()
-        found = []
+        ids = table["id"].combine_chunks().dictionary_encode()
+        number = ids.indices.to_numpy()
+        found = set()  # documents that agree in many parts meet as often, but form one pair
         for low, high in zip(cuts, cuts[1:]):
             if high - low < 2:
                 continue
@@ -251,10 +253,9 @@ def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int
                 others = others[(roots[others] != roots[x]) & (inner | (mine[others] != mine[x]))]
                 apart = np.bitwise_count(own[others - low] ^ own[x - low]).sum(axis=1, dtype=np.int64)
                 near = others[apart <= bands.differ(sizes[others] + sizes[x])]
-                found += [(x, y) for y in near.tolist()]
+                found.update(zip(np.minimum(number[near], number[x]).tolist(), np.maximum(number[near], number[x]).tolist()))
         a, b = (pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1))
-        ids = table["id"].combine_chunks()
-        return pa.table([ids.take(a).cast(id_type), ids.take(b).cast(id_type)], ["a", "b"])
+        return pa.table([ids.dictionary.take(a).cast(id_type), ids.dictionary.take(b).cast(id_type)], ["a", "b"])
 
     own = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
     blocks = parts.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -264,7 +265,8 @@ def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int
     places = 1 + parts.count() // 20_000
     kind = parts.schema["id"].dataType.simpleString()
     return (dealt.join(own, "id").withColumn("place", F.pmod(F.xxhash64("key", "i", "j"), F.lit(places)))
-            .groupBy("place").applyInArrow(compare, f"a {kind}, b {kind}").distinct())
+            .groupBy("place").applyInArrow(compare, f"a {kind}, b {kind}")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
