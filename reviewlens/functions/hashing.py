@@ -1,109 +1,23 @@
-"""Term bucketing with 32-bit MurmurHash3 (x86 variant), the hash of hashed term features.
-
-A term's bucket is MurmurHash3_x86_32(UTF-8 bytes of the term, seed 42) read as a
-signed 32-bit integer and reduced non-negatively modulo the number of buckets, which
-is how ``pyspark.ml.feature.HashingTF`` places terms.  Spark SQL's ``hash()`` uses a
-different tail rule, so the term-level jobs compute the standard hash here, as a
-vectorised pandas UDF over Arrow batches of token arrays.
-"""
+"""Hashed term features: how often the terms of a row fall in each of a fixed number of buckets."""
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Ship this module's code with the UDF, so executors need not have the package installed.
-try:
-    from pyspark import cloudpickle as _cloudpickle
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError):
-    pass
-
-SEED = 42
 NUM_BUCKETS = 1 << 18
 
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def _mix_k(k: np.ndarray) -> np.ndarray:
-    k = k * _C1
-    k = _rotl(k, 15)
-    return k * _C2
-
-
-def murmur3_32(terms: list[str], seed: int = SEED) -> np.ndarray:
-    """Signed 32-bit MurmurHash3_x86_32 of each term's UTF-8 bytes."""
-    n = len(terms)
-    if n == 0:
-        return np.zeros(0, dtype=np.int32)
-    data = [t.encode("utf-8") for t in terms]
-    lens = np.fromiter((len(b) for b in data), dtype=np.int64, count=n)
-    buf = np.frombuffer(b"".join(data) + b"\0\0\0\0", dtype=np.uint8).astype(np.uint32)
-    starts = np.zeros(n, dtype=np.int64)
-    np.cumsum(lens[:-1], out=starts[1:])
-    nblocks = lens // 4
-    # Longest first, so the terms still having a block j form a prefix.
-    order = np.argsort(-nblocks, kind="stable")
-    s_starts, s_blocks = starts[order], nblocks[order]
-    h = np.full(n, seed, dtype=np.uint32)
-    with np.errstate(over="ignore"):
-        neg_blocks = -s_blocks
-        for j in range(int(s_blocks[0])):
-            # Terms with more than j blocks: a prefix of the sorted order.
-            active = slice(0, int(np.searchsorted(neg_blocks, -j, side="left")))
-            o = s_starts[active] + 4 * j
-            k = buf[o] | (buf[o + 1] << np.uint32(8)) | (buf[o + 2] << np.uint32(16)) | (buf[o + 3] << np.uint32(24))
-            hv = h[order[active]] ^ _mix_k(k)
-            hv = _rotl(hv, 13)
-            h[order[active]] = hv * np.uint32(5) + np.uint32(0xE6546B64)
-        rem = lens & 3
-        tail = starts + nblocks * 4
-        k1 = np.zeros(n, dtype=np.uint32)
-        k1 = np.where(rem >= 3, k1 ^ (buf[np.minimum(tail + 2, len(buf) - 1)] << np.uint32(16)), k1)
-        k1 = np.where(rem >= 2, k1 ^ (buf[np.minimum(tail + 1, len(buf) - 1)] << np.uint32(8)), k1)
-        k1 = np.where(rem >= 1, k1 ^ buf[np.minimum(tail, len(buf) - 1)], k1)
-        h = np.where(rem > 0, h ^ _mix_k(k1.astype(np.uint32)), h).astype(np.uint32)
-        h ^= lens.astype(np.uint32)
-        h ^= h >> np.uint32(16)
-        h *= np.uint32(0x85EBCA6B)
-        h ^= h >> np.uint32(13)
-        h *= np.uint32(0xC2B2AE35)
-        h ^= h >> np.uint32(16)
-    return h.view(np.int32)
-
-
-def bucket_of(terms: list[str], num_buckets: int = NUM_BUCKETS) -> np.ndarray:
-    """Non-negative bucket of each term, as HashingTF assigns it."""
-    return np.mod(murmur3_32(terms).astype(np.int64), num_buckets).astype(np.int32)
-
-
-def _buckets_udf(num_buckets: int):
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def buckets(tokens: pd.Series) -> pd.Series:
-        lengths = tokens.map(lambda a: 0 if a is None else len(a)).to_numpy()
-        flat = [t for a in tokens if a is not None for t in a]
-        b = bucket_of(flat, num_buckets)
-        out, pos = [], 0
-        for a, n in zip(tokens, lengths):
-            if a is None:
-                out.append(None)
-            else:
-                out.append(b[pos:pos + n])
-                pos += n
-        return pd.Series(out)
-    return buckets
 
+def bucket_counts(rows: DataFrame, terms: str, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """One row per input row and bucket that its terms hit, with ``bucket`` and ``count`` for ``terms``.
 
-def term_buckets(tokens: Column, num_buckets: int = NUM_BUCKETS) -> Column:
-    """array<int> of buckets, one per token, in token order (NULL for a NULL array)."""
-    return _buckets_udf(num_buckets)(tokens)
+    ``HashingTF`` places and counts the terms, so the buckets are those of the model features.
+    Rows whose terms are NULL or empty give none.
+    """
+    hashed = HashingTF(inputCol=terms, outputCol="_vector", numFeatures=num_buckets).transform(
+        rows.filter(F.col(terms).isNotNull()))
+    vector = F.unwrap_udt("_vector")
+    found = F.explode(F.map_from_arrays(vector["indices"], vector["values"])).alias("bucket", "_count")
+    others = [c for c in rows.columns if c != terms]
+    return hashed.select(*others, found).select(*others, "bucket", F.col("_count").cast("int").alias("count"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import NUM_BUCKETS
+from reviewlens.session import materialize
 
 
 def weights(labelled_counts: DataFrame, labelled_reviews: DataFrame,
@@ -27,7 +28,9 @@ def weights(labelled_counts: DataFrame, labelled_reviews: DataFrame,
     n_total = labelled_reviews.select(F.count("*")).scalar()
     priors = (labelled_reviews.groupBy("label").agg(F.count("*").alias("n_c"))
               .withColumn("log_prior", F.log(F.col("n_c") + 1) - F.log(F.lit(n_total) + 2)))
-    by_bucket = labelled_counts.groupBy("label", "bucket").agg(F.sum("count").alias("m"))
+    # Stored, as three parts of the plan read it: at most two rows per bucket.
+    by_bucket = materialize(labelled_counts.sparkSession,
+                            labelled_counts.groupBy("label", "bucket").agg(F.sum("count").alias("m")))
     totals = by_bucket.groupBy("label").agg(F.sum("m").alias("t_c"))
     classes = (F.broadcast(
         priors.select("label", "log_prior").join(totals, "label", "full")

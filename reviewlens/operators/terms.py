@@ -81,9 +81,7 @@ def count_vectors(tf: DataFrame, vocab: DataFrame) -> DataFrame:
 def hashed_counts(tokens: DataFrame, num_buckets: int = hashing.NUM_BUCKETS,
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """review_id, bucket, count: hashed term frequencies of each review."""
-    b = hashing.term_buckets(F.col("filtered"), num_buckets)
-    return (tokens.select("review_id", *keep, F.explode(b).alias("bucket"))
-                  .groupBy("review_id", *keep, "bucket").agg(F.count("*").cast("int").alias("count")))
+    return hashing.bucket_counts(tokens.select("review_id", *keep, "filtered"), "filtered", num_buckets)
 
 
 def top_terms_by_label(corpus: DataFrame, stop_words: Iterable[str], k: int = 20,

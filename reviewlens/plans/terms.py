@@ -16,10 +16,13 @@ def _filtered(spark, folder, keep=()):
     return TM.filtered_tokens(corpus(spark, folder), stop, keep=keep)
 
 
-def _tf_and_df(spark, folder):
+def _tf_and_df(spark, folder, read_again=True):
+    """Term counts and document frequencies; the counts are stored if the caller reads them again."""
     c = corpus(spark, folder)
     n_docs = c.select(F.count("*")).scalar()
-    tf = materialize(spark, TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features"))))
+    tf = TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features")))
+    if read_again:
+        tf = materialize(spark, tf)
     return tf, TM.document_frequency(tf, n_docs)
 
 
@@ -32,7 +35,7 @@ def remove_feature_stopwords(spark, folder):
 
 
 def term_document_frequency(spark, folder):
-    return _tf_and_df(spark, folder)[1]
+    return _tf_and_df(spark, folder, read_again=False)[1]
 
 
 def tf_idf_terms(spark, folder):
@@ -41,7 +44,7 @@ def tf_idf_terms(spark, folder):
 
 
 def count_vocabulary(spark, folder, vocab_size: int = NUM_BUCKETS):
-    _, dft = _tf_and_df(spark, folder)
+    _, dft = _tf_and_df(spark, folder, read_again=False)
     return TM.vocabulary(dft, vocab_size).select("term", "total_count", "index")
 
 

@@ -5,18 +5,40 @@ import random
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from reviewlens.functions.hashing import NUM_BUCKETS, bucket_of
+from reviewlens.functions.hashing import NUM_BUCKETS
 from reviewlens.operators import terms as TM
 from reviewlens.operators.reviews import frequent_terms
 
 
-def test_buckets_equal_hashing_tf():
+def murmur3(data, seed=42):
+    """32-bit MurmurHash3 (x86) as a signed integer, one byte string at a time."""
+    full = 0xFFFFFFFF
+
+    def turn(x, r):
+        return (x << r | x >> 32 - r) & full
+
+    def mix(k):
+        return turn(k * 0xCC9E2D51 & full, 15) * 0x1B873593 & full
+
+    h, body = seed, len(data) // 4 * 4
+    for i in range(0, body, 4):
+        h = turn(h ^ mix(int.from_bytes(data[i:i + 4], "little")), 13) * 5 + 0xE6546B64 & full
+    h ^= mix(int.from_bytes(data[body:], "little")) ^ len(data)
+    h = (h ^ h >> 16) * 0x85EBCA6B & full
+    h = (h ^ h >> 13) * 0xC2B2AE35 & full
+    h ^= h >> 16
+    return h - (1 << 32) if h >> 31 else h
+
+
+def test_buckets_are_murmur3_of_the_terms(spark):
     rnd = random.Random(7)
     alphabet = "abcxyz éü美味🍕 ,.'"
     terms = ["", "a", "ab", "abc", "abcd", "pizza", "naïve", "美味しい"]
     terms += ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(300)]
-    tf = HashingTF(numFeatures=NUM_BUCKETS)
-    assert list(bucket_of(terms)) == [tf.indexOf(t) for t in terms]
+    df = spark.createDataFrame([(str(i), [t]) for i, t in enumerate(terms)] + [("none", None)],
+                               "review_id string, filtered array<string>")
+    got = {r.review_id: (r.bucket, r["count"]) for r in TM.hashed_counts(df).collect()}
+    assert got == {str(i): (murmur3(t.encode()) % NUM_BUCKETS, 1) for i, t in enumerate(terms)}
 
 
 def test_hashed_counts_sum_to_token_count(spark):
