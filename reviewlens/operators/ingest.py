@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reviewlens import schemas
 from reviewlens.sources import landing as L
 from reviewlens.sources import versioned as V
 
@@ -27,30 +29,42 @@ def build_messages(search: DataFrame, reviews_resp: DataFrame) -> DataFrame:
     return msg.withColumn("payload", payload).select(*MESSAGE_COLUMNS)
 
 
-PUBLISHED_SCHEMA = "message_key string, run_id bigint, business_id string, payload string"
+#: A published message is a row of the raw message table, with the run and business that it stems from.
+PUBLISHED_SCHEMA = T.StructType([*schemas.REVIEW_MESSAGES.fields, T.StructField("run_id", T.LongType()),
+                                 T.StructField("business_id", T.StringType())])
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic_path: str, text_path: str | None = None) -> DataFrame:
     """Write messages of runs not yet published as one new batch folder; return what was written.
 
+    The scoring jobs take the folder as their raw message table: ``published_messages`` reads
+    it, and a stream reads ``<topic_path>/b*``.
     The folder commits atomically; a failed write raises and nothing is reported.  With
     ``text_path`` the same batch is also written as UTF-8 JSON lines (one message per
     line), the form a file-based message consumer or a Kafka producer takes.
     """
     done = V.read_batches(spark, topic_path, PUBLISHED_SCHEMA)
     new = (messages.join(done.select("run_id").distinct(), "run_id", "left_anti")
-                   .select(F.concat_ws(":", F.col("run_id").cast("string"), "business_id").alias("message_key"),
-                           "run_id", "business_id", "payload"))
+                   .select(F.concat_ws(":", F.col("run_id").cast("string"), "business_id").alias("message_id"),
+                           F.current_timestamp().alias("publish_time"), F.col("payload").alias("data"),
+                           F.lit(None).cast("string").alias("attributes"),
+                           F.lit(None).cast("string").alias("subscription_name"), "run_id", "business_id"))
     nums = V.committed_batches(spark, topic_path)
     number = (max(nums) if nums else 0) + 1
     target = V.batch_path(topic_path, number)
     new.write.mode("overwrite").parquet(target)
-    written = spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
+    written = (spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
+               .select(F.col("message_id").alias("message_key"), "run_id", "business_id", F.col("data").alias("payload")))
     if text_path is not None:
         written.select("payload").write.mode("overwrite").text(V.batch_path(text_path, number))
     return written
 
 
+def published_messages(spark: SparkSession, topic_path: str) -> DataFrame:
+    """All messages published to a folder, as rows of the raw message table."""
+    return V.read_batches(spark, topic_path, schemas.REVIEW_MESSAGES)
+
+
 def run_summary(search: DataFrame, reviews_resp: DataFrame) -> DataFrame:
     runs = (L.search_bodies(search).groupBy("run_id")
             .agg(F.count("*").alias("search_attempts"), F.max("accepted").alias("search_ok"),

@@ -82,28 +82,28 @@ def unconsumed(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def write_batch(spark: SparkSession, raw: DataFrame, log_path: str, number: int,
-                model: PipelineModel | None, cleaning_stop_words=None) -> None:
+                model: PipelineModel | None, cleaning_stop_words=None, fmt: str = "parquet") -> None:
     """Process the unconsumed messages of ``raw`` into outcome folder ``number`` (overwriting it).
 
     Only batches numbered below ``number`` count as already consumed, so replaying a
     batch after a crash rewrites the same folder with the same rows.
     """
-    log = V.read_batches(spark, log_path, OUTCOME_SCHEMA, below=number)
+    log = V.read_batches(spark, log_path, OUTCOME_SCHEMA, below=number, fmt=fmt)
     out = outcomes(unconsumed(raw, log), model, cleaning_stop_words)
-    out.write.mode("overwrite").parquet(V.batch_path(log_path, number))
+    out.write.mode("overwrite").format(fmt).save(V.batch_path(log_path, number))
 
 
 def drain_once(spark: SparkSession, raw: DataFrame, log_path: str,
-               model: PipelineModel | None, cleaning_stop_words=None) -> int:
+               model: PipelineModel | None, cleaning_stop_words=None, fmt: str = "parquet") -> int:
     """Run the batch job once over the raw table as it is now; returns the batch number."""
     done = V.committed_batches(spark, log_path)
     number = (max(done) if done else 0) + 1
-    write_batch(spark, raw, log_path, number, model, cleaning_stop_words)
+    write_batch(spark, raw, log_path, number, model, cleaning_stop_words, fmt)
     return number
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return V.read_batches(spark, log_path, OUTCOME_SCHEMA)
+def read_log(spark: SparkSession, log_path: str, fmt: str = "parquet") -> DataFrame:
+    return V.read_batches(spark, log_path, OUTCOME_SCHEMA, fmt=fmt)
 
 
 def results(log: DataFrame, with_sentiment: bool = True) -> DataFrame:

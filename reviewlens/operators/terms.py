@@ -84,6 +84,29 @@ def hashed_counts(tokens: DataFrame, num_buckets: int = hashing.NUM_BUCKETS,
     return hashing.bucket_counts(tokens.select("review_id", *keep, "filtered"), "filtered", num_buckets)
 
 
+def vocabulary_drift(historical: DataFrame, delivered: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """Per term, how many historical and delivered reviews contain it, their shares, and the ratio of these.
+
+    Both inputs have ``review_id, text``.  Rows of one id form one review; rows without id or text are none.
+    """
+    stop_words = list(stop_words)
+
+    def containing(reviews, side):
+        reviews = reviews.filter(F.col("review_id").isNotNull() & F.col("text").isNotNull())
+        total = reviews.select(F.count_distinct("review_id")).scalar()
+        terms = (filtered_tokens(reviews, stop_words).select("review_id", F.explode("filtered").alias("term"))
+                 .filter(F.col("term") != "").distinct()
+                 .groupBy("term").agg(F.count("*").alias(f"{side}_reviews")))
+        return terms, total
+
+    (old, n_old), (new, n_new) = containing(historical, "historical"), containing(delivered, "delivered")
+    both = old.join(new, "term", "full").fillna(0, ["historical_reviews", "delivered_reviews"])
+    shares = both.select("*", *[
+        F.coalesce(F.try_divide(F.col(f"{side}_reviews").cast("double"), total), F.lit(0.0)).alias(f"{side}_share")
+        for side, total in (("historical", n_old), ("delivered", n_new))])
+    return shares.withColumn("ratio", F.try_divide("delivered_share", "historical_share"))
+
+
 def top_terms_by_label(corpus: DataFrame, stop_words: Iterable[str], k: int = 20,
                        slices: int = 256) -> DataFrame:
     """Per label, the k terms found in most reviews (empty token excluded)."""

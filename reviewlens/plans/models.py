@@ -22,7 +22,7 @@ from reviewlens.operators import terms as TM
 from reviewlens.operators.evaluation import auc_by_part, binned_auc
 from reviewlens.plans.corpus import corpus
 from reviewlens.session import materialize, slug, storage_path
-from reviewlens.sources.tables import read_table, stop_word_list
+from reviewlens.sources.tables import read_corpus_json, read_table, stop_word_list
 
 
 def model_path(spark: SparkSession, kind: str, folder: str, version: str | None = None) -> str:
@@ -36,8 +36,10 @@ def _new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def _labelled(spark, folder) -> DataFrame:
-    return corpus(spark, folder).select("review_id", "text", "stars", label_ge4("stars").alias("label"))
+def _labelled(spark, folder, chunk_files=None) -> DataFrame:
+    """Labelled reviews of the corpus table, or of JSON chunk files if their paths are given."""
+    reviews = corpus(spark, folder) if chunk_files is None else C.training_corpus(read_corpus_json(spark, chunk_files))
+    return reviews.select("review_id", "text", "stars", label_ge4("stars").alias("label"))
 
 
 def _stops(spark, folder):
@@ -56,9 +58,9 @@ def fit_sentiment_svm(spark, folder, rows: DataFrame | None = None) -> PipelineM
     return MD.fit(MD.svm_pipeline(feats, cleaning), rows)
 
 
-def train_svm_sentiment(spark, folder):
+def train_svm_sentiment(spark, folder, chunk_files=None):
     """Fit cleaning + TF-IDF + linear SVM on all reviews, save it (overwrite), report in-sample AUC."""
-    rows = _labelled(spark, folder).withColumn("part", F.lit("train"))
+    rows = _labelled(spark, folder, chunk_files).withColumn("part", F.lit("train"))
     model = fit_sentiment_svm(spark, folder, rows)
     MD.save(model, model_path(spark, "linear_svc", folder), overwrite=True)
     return _report(model, rows, ["train"], "raw")
@@ -80,18 +82,49 @@ def train_svm_one_file(spark, folder, source_file: str | None = None):
     return _report(model, rows, ["train"], "raw")
 
 
-def train_svm_holdout(spark, folder):
+def train_svm_holdout(spark, folder, chunk_files=None):
     """60/20/20 split; every stage fitted on train; strict save to a new model version."""
-    rows = C.train_validation_test(_labelled(spark, folder))
+    rows = C.train_validation_test(_labelled(spark, folder, chunk_files))
     model = fit_sentiment_svm(spark, folder, rows.filter(F.col("part") == "train"))
     MD.save(model, model_path(spark, "linear_svc_holdout", folder, _new_version()), overwrite=False)
     return _report(model, rows, ["train", "validation", "test"], "raw")
 
 
-def train_naive_bayes(spark, folder, train_fraction: float = 0.8):
+def train_from_json_chunks(spark, folder, chunk_files):
+    """Fit the SVM pipeline on all lines with text of JSON chunk files; report lines and in-sample AUC per file."""
+    lines = read_corpus_json(spark, chunk_files)
+    rows = lines.filter(F.col("text").isNotNull()).select(
+        "review_id", "text", label_ge4("stars").alias("label"), F.col("source_file").alias("part"))
+    model = fit_sentiment_svm(spark, folder, rows)
+    MD.save(model, model_path(spark, "linear_svc_chunks", folder), overwrite=True)
+    sizes = lines.groupBy("source_file").agg(F.count("*").alias("n_lines"))
+    names = [r.source_file for r in sizes.select("source_file").collect()]  # as many as files
+    report = _report(model, rows, names, "raw").withColumnRenamed("part", "source_file")
+    return sizes.join(report, "source_file").select("source_file", "n_lines", "n_rows", "n_positive", "auc_roc")
+
+
+def model_comparison(spark, folder):
+    """Held-out AUC of the three classifiers, fitted on the train rows of one shared 60/20/20 split."""
+    rows = materialize(spark, C.train_validation_test(_labelled(spark, folder)))
+    train = rows.filter(F.col("part") == "train")
+    feats, cleaning = _stops(spark, folder)
+    sizes = rows.agg(*[F.count(F.when(F.col("part") == p, 1)).alias(f"n_{p}") for p in ("train", "validation", "test")])
+    reports = []
+    for name, pipeline, score in [("linear_svm", MD.svm_pipeline(feats, cleaning), "raw"),
+                                  ("naive_bayes", MD.naive_bayes_pipeline(feats), "probability"),
+                                  ("boosted_trees", MD.gbt_pipeline(feats, cleaning, seed=42), "raw")]:
+        report = _report(MD.fit(pipeline, train), rows.filter(F.col("part") != "train"), ["validation", "test"], score)
+        reports.append(report.agg(*[F.max(F.when(F.col("part") == p, F.col("auc_roc"))).alias(f"{p}_auc")
+                                    for p in ("validation", "test")]).select(F.lit(name).alias("model"), "*"))
+    found = reports[0].unionByName(reports[1]).unionByName(reports[2])
+    return found.crossJoin(F.broadcast(sizes)).select(  # sizes is one row
+        "model", "n_train", "n_validation", "n_test", "validation_auc", "test_auc")
+
+
+def train_naive_bayes(spark, folder, train_fraction: float = 0.8, chunk_files=None):
     """Hashed term counts + multinomial naive Bayes, ranked by class-1 posterior."""
     feats, _ = _stops(spark, folder)
-    rows = C.train_test(_labelled(spark, folder), train_fraction)
+    rows = C.train_test(_labelled(spark, folder, chunk_files), train_fraction)
     model = MD.fit(MD.naive_bayes_pipeline(feats), rows.filter(F.col("part") == "train"))
     MD.save(model, model_path(spark, "naive_bayes", folder), overwrite=True)
     return _report(model, rows, ["train", "test"], "probability")
@@ -102,15 +135,15 @@ def _gbt(spark, folder, rows, train_part="train"):
     return MD.fit(MD.gbt_pipeline(feats, cleaning, seed=42), rows.filter(F.col("part") == train_part))
 
 
-def train_gbt(spark, folder, train_fraction: float = 0.6):
-    rows = C.train_test(_labelled(spark, folder), train_fraction)
+def train_gbt(spark, folder, train_fraction: float = 0.6, chunk_files=None):
+    rows = C.train_test(_labelled(spark, folder, chunk_files), train_fraction)
     model = _gbt(spark, folder, rows)
     MD.save(model, model_path(spark, "gbt", folder), overwrite=True)
     return _report(model, rows, ["train", "test"], "raw")
 
 
-def train_gbt_holdout(spark, folder):
-    rows = C.train_validation_test(_labelled(spark, folder))
+def train_gbt_holdout(spark, folder, chunk_files=None):
+    rows = C.train_validation_test(_labelled(spark, folder, chunk_files))
     model = _gbt(spark, folder, rows)
     MD.save(model, model_path(spark, "gbt_holdout", folder, _new_version()), overwrite=False)
     return _report(model, rows, ["train", "validation", "test"], "raw")

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reviewlens.operators import ingest as I
 from reviewlens.operators import scoring as S
+from reviewlens.plans.ingest import build_review_messages
 from reviewlens.plans.models import sentiment_model
 from reviewlens.session import slug, storage_path
 from reviewlens.sources.tables import read_table, stop_word_list, table_path
@@ -19,11 +21,11 @@ def _state(spark, job, folder, *rest):
     return storage_path(spark, "state", job, slug(folder), *rest)
 
 
-def drain(spark, folder, raw, log_path):
+def drain(spark, folder, raw, log_path, results_format: str = "parquet"):
     """One run of the batch scoring job over ``raw`` as it is now."""
     model = sentiment_model(spark, folder)
     stop = stop_word_list(spark, folder, "cleaning")
-    return S.drain_once(spark, raw, log_path, model, stop)
+    return S.drain_once(spark, raw, log_path, model, stop, results_format)
 
 
 def score_review_messages(spark, folder):
@@ -33,6 +35,24 @@ def score_review_messages(spark, folder):
     return S.results(S.read_log(spark, log))
 
 
+def score_published_reviews(spark, folder, results_format: str = "parquet"):
+    """From landed API responses to sentiment: publish the messages of new runs, score those not
+    scored yet, and return all results.
+
+    The messages go to a folder of this job's own.  Results are appended in ``results_format``,
+    any file format that Spark reads back by schema, such as parquet, orc or json.
+    """
+    topic = _state(spark, "score_published_reviews", folder, "messages")
+    log = _state(spark, "score_published_reviews", folder, f"results-{results_format}")
+    I.publish(spark, build_review_messages(spark, folder), topic)
+    drain(spark, folder, I.published_messages(spark, topic), log, results_format)
+    run_id = F.substring_index("message_id", ":", 1)
+    return S.results(S.read_log(spark, log, results_format)).select(
+        run_id.cast("bigint").alias("run_id"),
+        F.col("message_id").substr(F.length(run_id) + 2, F.length("message_id")).alias("business_id"),
+        "position", "title", "review_id", "name", "text", "rating", "sentiment")
+
+
 def _stream_outcomes(spark, folder, job, model=None, stop=None):
     log = _state(spark, job, folder, "log")
     ckpt = _state(spark, job, folder, "checkpoint")

@@ -8,7 +8,8 @@ from reviewlens.functions.hashing import NUM_BUCKETS
 from reviewlens.operators import terms as TM
 from reviewlens.session import materialize
 from reviewlens.plans.corpus import corpus
-from reviewlens.sources.tables import stop_word_list
+from reviewlens.plans.messages import latest_review_versions
+from reviewlens.sources.tables import read_table, stop_word_list
 
 
 def _filtered(spark, folder, keep=()):
@@ -57,6 +58,12 @@ def hashed_term_counts(spark, folder, num_buckets: int = NUM_BUCKETS):
     return TM.hashed_counts(_filtered(spark, folder), num_buckets)
 
 
+def vocabulary_drift(spark, folder):
+    """Has delivered text moved away from the historical reviews that the model learned from?"""
+    return TM.vocabulary_drift(read_table(spark, folder, "review_corpus"), latest_review_versions(spark, folder, write=False),
+                               stop_word_list(spark, folder, "features"))
+
+
 def top_terms_by_label(spark, folder, k: int = 20):
     return TM.top_terms_by_label(corpus(spark, folder), stop_word_list(spark, folder, "features"), k)
 

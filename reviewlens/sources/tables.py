@@ -30,6 +30,15 @@ def read_format(spark: SparkSession, fmt: str, path: str | None = None, schema=N
     return reader.load(path) if path is not None else reader.load()
 
 
+def write_format(df: DataFrame, fmt: str, path: str | None = None, mode: str = "append", **options: str) -> None:
+    """Write results through any Spark connector (parquet, json, jdbc, kafka, ...)."""
+    writer = df.write.format(fmt).mode(mode).options(**options)
+    if path is not None:
+        writer.save(path)
+    else:
+        writer.save()
+
+
 def read_corpus_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read historical review chunk files (JSON lines, wildcards allowed) as one input.
 

@@ -77,9 +77,9 @@ def batch_path(path: str, number: int, prefix: str = "b") -> str:
 
 
 def read_batches(spark: SparkSession, path: str, schema, prefix: str = "b",
-                 below: int | None = None) -> DataFrame:
+                 below: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Union of committed batch folders (optionally only those numbered below ``below``)."""
     nums = [n for n in committed_batches(spark, path, prefix) if below is None or n < below]
     if not nums:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_path(path, n, prefix) for n in nums])
+    return spark.read.schema(schema).format(fmt).load([batch_path(path, n, prefix) for n in nums])

@@ -83,3 +83,14 @@ def test_frequent_terms_bounds(spark):
             assert w in got
     for w, c in got.items():
         assert true[w] - total / k <= c <= true[w]
+
+
+def test_vocabulary_drift(spark):
+    schema = "review_id string, text string"
+    old = spark.createDataFrame([("a", "Good the pizza good"), ("a", "pasta"), ("b", "good"), ("c", None)], schema)
+    new = spark.createDataFrame([("x", "sushi  good"), ("a", "")], schema)
+    got = {r.term: tuple(r)[1:] for r in TM.vocabulary_drift(old, new, ["the"]).collect()}
+    assert got == {"good": (2, 1, 1.0, 0.5, 0.5), "pizza": (1, 0, 0.5, 0.0, 0.0), "pasta": (1, 0, 0.5, 0.0, 0.0),
+                   "sushi": (0, 1, 0.0, 0.5, None)}
+    none = TM.vocabulary_drift(old, new.limit(0), []).filter("term = 'good'").first()
+    assert tuple(none) == ("good", 2, 0, 1.0, 0.0, 0.0)

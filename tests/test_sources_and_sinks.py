@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from reviewlens.operators import corpus as C
 from reviewlens.operators import ingest as I
 from reviewlens.plans.ingest import build_review_messages
+from reviewlens.operators import scoring as S
+from reviewlens.plans import models as PM
+from reviewlens.plans import streams as PS
 from reviewlens.plans.models import score_sentences
-from reviewlens.sources.tables import read_corpus_json, read_format, read_table
+from reviewlens.sources.tables import read_corpus_json, read_format, read_table, write_format
+from reviewlens.streaming import messages as SM
 
 
 def test_json_chunks_read_as_one_input(spark, tiny):
@@ -52,3 +56,39 @@ def test_publish_writes_json_lines_once(spark, tiny):
     payloads = [json.loads(r.value) for r in spark.read.text(os.path.join(lines, "*")).collect()]
     want = {(r.title, r.average_rating, r.n_reviews) for r in msgs.collect()}
     assert {(p["title"], p["average_rating"], len(p["reviews"])) for p in payloads} == want
+
+
+def test_published_messages_are_scored_once(spark, tiny):
+    msgs = build_review_messages(spark, tiny)
+    want = sorted((m.run_id, m.business_id, i, r.text) for m in msgs.collect() for i, r in enumerate(m.reviews, 1))
+    first = PS.score_published_reviews(spark, tiny)
+    again = PS.score_published_reviews(spark, tiny)
+    as_json = PS.score_published_reviews(spark, tiny, results_format="json")
+    assert want and sorted((r.run_id, r.business_id, r.position, r.text) for r in first.collect()) == want
+    rows = sorted(map(str, first.collect()))
+    assert sorted(map(str, again.collect())) == rows and sorted(map(str, as_json.collect())) == rows
+    assert {r.sentiment for r in first.collect()} <= {"Positive", "Negative", "Unknown"}
+
+
+def test_stream_takes_published_messages(spark, tiny):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic, log = os.path.join(base, "topic"), os.path.join(base, "log")
+    msgs = build_review_messages(spark, tiny)
+    runs = [r.run_id for r in msgs.select("run_id").distinct().orderBy("run_id").collect()]
+    for part in (F.col("run_id") == runs[0], F.lit(True)):  # the second batch holds the other runs
+        I.publish(spark, msgs.filter(part), topic)
+        SM.run_outcome_stream(spark, os.path.join(topic, "b*"), log, os.path.join(base, "stream"))
+    got = S.results(S.read_log(spark, log), with_sentiment=False)
+    assert got.count() == msgs.agg(F.sum("n_reviews")).first()[0]
+    assert got.select("message_id", "position").distinct().count() == got.count()
+
+
+def test_train_from_json_chunks_and_write_results_as_json(spark, tiny):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    chunks, report = os.path.join(base, "chunks"), os.path.join(base, "report")
+    write_format(read_table(spark, tiny, "review_corpus").drop("source_file"), "json", chunks)
+    from_json = PM.train_naive_bayes(spark, tiny, chunk_files=os.path.join(chunks, "*.json"))
+    write_format(from_json, "json", report)
+    got = {r.part: r.auc_roc for r in read_format(spark, "json", report).collect()}
+    want = {r.part: r.auc_roc for r in PM.train_naive_bayes(spark, tiny).collect()}
+    assert set(got) == {"train", "test"} and all(abs(got[p] - want[p]) < 1e-6 for p in want)
