@@ -16,7 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reviewlens.llm.common import read_documents, slices, texts
 
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
-INDEX_CHARS = 1 << 21
+INDEX_CHARS = 1 << 20
+#: Characters of the short passages by which excerpts are found, and how far apart these start:
+#: any excerpt of 49 characters holds a whole one.
+EXCERPT, STEP = 40, 10
 GRAM = 12
 BITS = 22
 
@@ -70,19 +73,27 @@ def align(patterns: list[np.ndarray], texts: list[np.ndarray], width: int) -> tu
 class PassageIndex:
     """The q-grams of benchmark passages.
 
-    An item is cut into passages of ``size`` characters that overlap by half, so a document that
-    holds only part of a long item is found too.  Items under ``least`` characters say too little
+    An item is cut into passages of ``size`` characters that overlap by half, which may hold many
+    edits.  With ``short``, it is also cut into passages of so many characters, one every ``STEP``,
+    by which shorter excerpts are found.  Those of few different characters, such as rules and
+    blanks, stand in many texts and tell no item.  Items under ``least`` characters say too little
     and are left out.
     """
 
-    def __init__(self, items: list[tuple], error: float = 0.07, size: int = 128, least: int = 32):
-        self.items, self.passages = [], []
+    def __init__(self, items: list[tuple], error: float = 0.07, size: int = 128, least: int = 32, short: int = 0):
+        self.items, self.passages, self.short = [], [], []
         for item, text in items:
             codes = characters(text or "")
             starts = [0] if len(codes) < size * 3 // 2 else [*range(0, len(codes) - size, size // 2), len(codes) - size]
             for start in starts if len(codes) >= least else ():
                 self.items.append(item)
                 self.passages.append(codes[start:start + size] if len(starts) > 1 else codes)
+                self.short.append(False)
+            for start in [*range(0, len(codes) - short, STEP), len(codes) - short] if len(codes) > short > 0 else ():
+                if len(np.unique(own := codes[start:start + short])) >= 8:
+                    self.items.append(item)
+                    self.passages.append(own)
+                    self.short.append(True)
         self.sizes = np.array([len(p) for p in self.passages], np.int64)
         self.budgets = np.minimum((self.sizes * error).astype(np.int64), (self.sizes - GRAM) // GRAM)
         self.needed = self.sizes - GRAM + 1 - self.budgets * GRAM
@@ -90,13 +101,13 @@ class PassageIndex:
         joined = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
         order = np.argsort(joined, kind="stable")
         self.hashes = joined[order]
-        self.of = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
-        self.at = np.concatenate([np.arange(len(h)) for h in hashes])[order] if hashes else np.empty(0, np.int64)
+        self.of = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])[order]
+        self.at = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])[order] if hashes else np.empty(0, np.int32)
         self.known = np.zeros(1 << BITS, bool)
         self.known[joined >> np.uint64(64 - BITS)] = True
 
-    def find(self, texts: list[str]) -> list[tuple[int, object, int, int, int]]:
-        """Rows ``(text number, item, start, end, edits)`` of all passages within their edit budget."""
+    def find(self, texts: list[str]) -> list[tuple[int, object, int, int, int, bool]]:
+        """Rows ``(text number, item, start, end, edits, short)`` of all passages within their edit budget."""
         codes = [characters(x) for x in texts]
         starts = np.cumsum([0, *(len(c) + GRAM for c in codes)])
         joined = np.zeros(starts[-1], np.uint32)  # gaps keep runs from reaching into the next text
@@ -120,7 +131,7 @@ class PassageIndex:
                 k = int(self.budgets[p])
                 found.add((t, p, b * 2 * (k + 1) - shift * (k + 1) - GRAM * 32 - k - int(starts[t])))
         rows = []
-        groups = sorted(found)
+        groups = sorted(found, key=lambda x: (self.sizes[x[1]], x))  # passages of like length are aligned together
         for i in range(0, len(groups), 512):
             part = groups[i:i + 512]
             width = 4 * max(int(self.budgets[p]) for _, p, _ in part) + 4
@@ -139,7 +150,7 @@ class PassageIndex:
                             [np.concatenate([none, codes[part[j][0]][:ends[j]][::-1]]) for j in good], 1 + 2 * most)
             back -= most
             rows += [(part[j][0], self.items[part[j][1]], max(0, int(ends[j] - b)), int(min(ends[j], len(codes[part[j][0]]))),
-                      int(edits[j])) for j, b in zip(good, back)]
+                      int(edits[j]), self.short[part[j][1]]) for j, b in zip(good, back)]
         return rows
 
 
@@ -147,7 +158,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``doc_id, item_id, start, end, edits``: each document that holds text of a benchmark item.
 
     ``start`` and ``end`` (exclusive) are characters of the whole text and span all passages found;
-    ``edits`` is the fewest of any.  Letter case and kinds of white space do not count as edits.
+    ``edits`` is the fewest of any, short ones aside where a longer one is found.  Letter case and kinds of white space do not count as edits.
     Null and empty texts hold nothing, an empty benchmark finds nothing, and repeated rows of one
     id give one row an item.  Items are indexed in slices of a bounded size, each in a pass of its
     own, so a benchmark may have any size.
@@ -156,7 +167,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).filter("length(text) > 0").distinct()
     n_slices = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // INDEX_CHARS)
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits long"
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits long, short boolean"
     own = texts(docs)
 
     def search(shared):
@@ -165,20 +176,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in slices(batches, "text", 2 << 20):
                 ids = batch.column("doc_id")
                 rows = index.find([x or "" for x in batch.column("text").to_pylist()])
-                columns = list(zip(*rows)) or [()] * 5
+                columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(columns[0], pa.int64())), pa.array(columns[1], item_type),
-                     *(pa.array(c, pa.int64()) for c in columns[2:])], ["doc_id", "item_id", "start", "end", "edits"])
+                     *(pa.array(c, pa.int64()) for c in columns[2:5]), pa.array(columns[5], pa.bool_())],
+                    ["doc_id", "item_id", "start", "end", "edits", "short"])
         return find
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = None
     for n in range(n_slices):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == n).collect()
-        hits = own.mapInArrow(search(spark.sparkContext.broadcast(PassageIndex([tuple(r) for r in part]))), schema)
+        hits = own.mapInArrow(search(spark.sparkContext.broadcast(PassageIndex([tuple(r) for r in part], short=EXCERPT))), schema)
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                                  F.min("edits").alias("edits"))
+                                                  F.min(F.struct("short", "edits"))["edits"].alias("edits"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

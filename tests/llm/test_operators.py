@@ -113,6 +113,15 @@ def test_edited_passages_are_found(spark, odd_documents):
     assert PassageIndex([(7, passage)]).find([edited]) == []  # seven edits are over the budget
 
 
+def test_every_excerpt_of_an_item_is_found(spark):
+    random.seed(6)
+    items = [" ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(60))[:n] + "-" * 60 for n in (60, 120, 340)]
+    excerpts = [(f"{n} {i}", f"Before: {item[i:i + 49]} 0 after.") for n, item in enumerate(items) for i in range(len(item) - 108)]
+    docs = spark.createDataFrame([*excerpts, ("rule", "-" * 80)], "doc_id string, text string")
+    found = benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, int(i.split()[0])) for i, _ in excerpts}
+
+
 def test_personal_data(spark, odd_documents):
     texts = ["a@b.c_x@y.z", "1.2.3.4 300.1.1.1", "+1 (040) 555-0631 and 4111 1111 1111 1112", "😀 x@y.de " + "1" * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
