@@ -220,6 +220,20 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
                   .select("a", "b", "x", "y").mapInArrow(linked, f"a {kind}, b {kind}"), "links")
 
 
+def dealt_in_blocks(parts: DataFrame, block: int, most: int = 20_000) -> DataFrame:
+    """Rows ``key, i, j, mine, id, root, place``: each document once for every block that its own one meets.
+
+    ``i`` and ``j`` are the two blocks that meet and ``mine`` is the document's own.  There are as many
+    places as keep about ``most`` rows in each, copies included, however large a part is.
+    """
+    blocks = stored(parts.groupBy("key").agg(F.count("*").alias("held")).withColumn("blocks", F.ceil(F.col("held") / block).cast("int")), "blocks")
+    places = 1 + (blocks.agg(F.sum(F.col("held") * F.col("blocks"))).first()[0] or 0) // most
+    return (parts.join(blocks.drop("held"), "key").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "id", "root")
+            .withColumn("place", F.pmod(F.xxhash64("key", "i", "j"), F.lit(places))))
+
+
 def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int = 1000) -> DataFrame:
     """Pairs ``a, b`` of unconnected documents of a part whose sketches are near enough for a link.
 
@@ -258,14 +272,8 @@ def near_in_blocks(parts: DataFrame, signed: DataFrame, percent: int, block: int
         return pa.table([ids.dictionary.take(a).cast(id_type), ids.dictionary.take(b).cast(id_type)], ["a", "b"])
 
     own = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
-    blocks = parts.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = (parts.join(blocks, "key").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "id", "root"))
-    places = 1 + parts.count() // 20_000
     kind = parts.schema["id"].dataType.simpleString()
-    return (dealt.join(own, "id").withColumn("place", F.pmod(F.xxhash64("key", "i", "j"), F.lit(places)))
-            .groupBy("place").applyInArrow(compare, f"a {kind}, b {kind}")
+    return (dealt_in_blocks(parts, block).join(own, "id").groupBy("place").applyInArrow(compare, f"a {kind}, b {kind}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

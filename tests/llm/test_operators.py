@@ -16,7 +16,7 @@ from reviewlens.llm.line_dedup import drop_repeated_lines
 from reviewlens.llm.line_quality import LineChain, line_features, score_quality
 from reviewlens.llm.packing import best_fit_plan, pack_collection
 from reviewlens.llm.personal_data import extract_identifiers
-from reviewlens.llm.shingle_join import near_duplicate_groups
+from reviewlens.llm.shingle_join import dealt_in_blocks, near_duplicate_groups, near_in_blocks, signatures
 from reviewlens.llm.token_counts import count_tokens
 from reviewlens.llm.toxicity import NearestExamples, score_toxicity
 
@@ -101,6 +101,16 @@ def test_links_connect_step_by_step(spark, odd_documents):
     assert odd[2] == odd[3][:1] + (2,) == (0, 2) and odd[5] == (1, 5) and odd[None][1] is None
 
 
+def test_a_large_part_is_compared_in_small_places(spark):
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(14)) for i in range(600)]  # two of each
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = docs.selectExpr("1L as key", "doc_id as id", "doc_id as root")
+    sizes = [r["count"] for r in dealt_in_blocks(parts, 20, most=1000).groupBy("place").count().collect()]
+    assert sum(sizes) == 600 * 30 and max(sizes) < 3000
+    pairs = near_in_blocks(parts, signatures(docs, 5, 80), 80, block=20).collect()
+    assert sorted((r.a, r.b) for r in pairs) == [(i, i + 1) for i in range(0, 600, 2)]
+
+
 def test_edited_passages_are_found(spark, odd_documents):
     passage = "Which of the following rivers flows through the largest number of countries in the whole world?"
     edited = passage.replace("largest", "largst").replace("whole ", "")[:-1]
