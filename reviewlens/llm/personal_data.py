@@ -27,10 +27,14 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "ph
 SHAPES = {
     "email": r"^[^@\s]*\p{L}[^@\s]*(?:@|[\[({]at[\])}])[^@\s]*\p{L}[^@\s]*$",
     "ip": r"^[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}$",
-    "card": r"^(?:[0-9][^0-9\p{L}\s]?){12,19}$",
-    "phone": r"^\(?(?:[0-9][^0-9\p{L}\s]{0,2}){7,11}$",
+    "card": r"^(?:[0-9][^0-9\p{L}\s]?\x20?){12,19}$",
+    "phone": r"^\(?(?:[0-9][^0-9\p{L}\s]{0,2}(?:\x20\(?)?){7,11}$",
 }
 CANDIDATE = r"(?<!\S)[^\s0-9@\[({]*+[0-9@\[({]\S*+"
+#: Digit groups joined by single spaces, with brackets, hyphens, slashes or dots.  A first run of seven
+#: digits is a number of its own, and a later single digit belongs to what follows.
+SPACED = (r"(?<!\S)(?!\(?(?:[0-9][^0-9\p{L}\s]{0,2}){7})\(?[0-9]++(?:[)/.-]{1,2}\(?[0-9]++)*+[)/-]?"
+          r"(?:\x20\(?[0-9]{2,}+(?:[)/.-]{1,2}[0-9]++)*+(?![^\s]*[0-9\p{L}@])(?:[)/-](?=\x20))?)++")
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string,left:string,right:string>"
 
 
@@ -92,11 +96,20 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
         return lambda x: is_valid(kind, x["value"])
     base = [F.filter(occurrences(F.col("text"), p, HINTS[k], F.lit(k), n), valid(k)) for n, (k, p) in enumerate(PATTERNS.items())]
     found = own.select("row", "doc_id", F.array_sort(F.concat(*base)).alias("base"),
-                       occurrences(F.col("text"), CANDIDATE, r"[0-9@\[({]", F.lit(""), 9).alias("runs"))
+                       occurrences(F.col("text"), CANDIDATE, r"[0-9@\[({]", F.lit(""), 9).alias("runs"),
+                       occurrences(F.col("text"), SPACED, r"[0-9][)/-]?\x20\(?[0-9]{2}", F.lit(""), 9).alias("spaced"))
+
+    def meet(x: Column, y: Column) -> Column:
+        return (y["start"] < x["end"]) & (x["start"] < y["end"])
 
     def unknown(x: Column) -> Column:
-        return _shape_of(x["value"]).isNotNull() & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    return found.select("row", "doc_id", "base", F.filter("runs", unknown).alias("others"))
+        return _shape_of(x["value"]).isNotNull() & ~F.exists("base", lambda b: meet(x, b))
+
+    def alone(x: Column) -> Column:
+        return ~F.exists("spaced", lambda y: meet(x, y) & (_shape_of(y["value"]) == _shape_of(x["value"])))
+    # A run that is part of a spaced number of its kind is no candidate of its own.
+    return (found.select("row", "doc_id", "base", F.filter("runs", unknown).alias("runs"), F.filter("spaced", unknown).alias("spaced"))
+            .select("row", "doc_id", "base", F.concat(F.filter("runs", alone), "spaced").alias("others")))
 
 
 def _shape_of(value: Column) -> Column:

@@ -141,6 +141,16 @@ def test_personal_data(spark, odd_documents):
     assert len(odd) == 7 and {r.doc_id for r in odd if r.base} == {4, None}
 
 
+def test_spaced_numbers_beside_learned_words(spark):
+    # Made-up numbers: twelve that the fixed pattern knows teach the word, the others are local ones.
+    known = [f"Tel: +49 40 555 06{i}" for i in range(10, 22)]
+    local = {"040 555 0631": "Tel: {}, or write", "(040) 555-0632": "Tel: {}", "040 5550633": "Tel: {} 2 rooms", "5550634": "Tel: {} 20 rooms"}
+    texts = [*known, *(text.format(number) for number, text in local.items()), "rows 040 555 0635 of it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in extract_identifiers(docs).collect()}
+    assert [got[i] for i in range(12, 17)] == [*([("phone", number)] for number in local), []]
+
+
 def test_models_learn_and_take_odd_rows(odd_documents):
     random.seed(2)
     common = [f"plain{chr(97 + i)}{chr(97 + i)}" for i in range(20)]
