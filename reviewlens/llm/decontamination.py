@@ -76,14 +76,17 @@ class PassageIndex:
     An item is cut into passages of ``size`` characters that overlap by half, which may hold many
     edits.  With ``short``, it is also cut into passages of so many characters, one every ``STEP``,
     by which shorter excerpts are found.  Those of few different characters, such as rules and
-    blanks, stand in many texts and tell no item.  Items under ``least`` characters say too little
-    and are left out.
+    blanks, stand in many texts and tell no item.  Items under ``least`` characters are
+    found only as they stand, from word boundary to word boundary.
     """
 
     def __init__(self, items: list[tuple], error: float = 0.07, size: int = 128, least: int = 32, short: int = 0):
         self.items, self.passages, self.short = [], [], []
+        self.brief: dict[int, dict[bytes, list]] = {}
         for item, text in items:
             codes = characters(text or "")
+            if len(codes) < least and len(own := characters((text or "").strip())):
+                self.brief.setdefault(len(own), {}).setdefault(own.tobytes(), []).append(item)
             starts = [0] if len(codes) < size * 3 // 2 else [*range(0, len(codes) - size, size // 2), len(codes) - size]
             for start in starts if len(codes) >= least else ():
                 self.items.append(item)
@@ -106,6 +109,25 @@ class PassageIndex:
         self.known = np.zeros(1 << BITS, bool)
         self.known[joined >> np.uint64(64 - BITS)] = True
 
+    def _verbatim(self, joined: np.ndarray, starts: np.ndarray) -> list[tuple]:
+        """Rows like those of ``find`` for the items that are found only as they stand."""
+        rows, runs, base = [], joined.astype(np.uint64), 0x9E3779B97F4A7C15
+        for n in range(1, max(self.brief, default=0) + 1):
+            if n > 1:
+                runs = runs[:-1] * np.uint64(base) + joined[n - 1:]
+            if n not in self.brief:
+                continue
+            wanted = [sum(c * pow(base, n - 1 - i, 2**64) for i, c in enumerate(np.frombuffer(own, np.uint32).tolist())) % 2**64
+                      for own in self.brief[n]]
+            for at in np.flatnonzero(np.isin(runs, np.array(wanted, np.uint64))).tolist():
+                before, after = joined[max(0, at - 1):at + 1] if at else (0,), joined[at + n - 1:at + n + 1]
+                if any(all(chr(c).isalnum() for c in pair) for pair in (before, after)):
+                    continue  # within a word
+                text = int(np.searchsorted(starts, at, side="right")) - 1
+                first = at - int(starts[text])
+                rows += [(text, item, first, first + n, 0, False) for item in self.brief[n].get(joined[at:at + n].tobytes(), ())]
+        return rows
+
     def find(self, texts: list[str]) -> list[tuple[int, object, int, int, int, bool]]:
         """Rows ``(text number, item, start, end, edits, short)`` of all passages within their edit budget."""
         codes = [characters(x) for x in texts]
@@ -113,12 +135,13 @@ class PassageIndex:
         joined = np.zeros(starts[-1], np.uint32)  # gaps keep runs from reaching into the next text
         for start, own in zip(starts, codes):
             joined[start:start + len(own)] = own
+        rows = self._verbatim(joined, starts)
         hashes = gram_hashes(joined)
         places = np.flatnonzero(self.known[hashes >> np.uint64(64 - BITS)])
         low, high = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
         n = high - low
         if not n.sum():
-            return []
+            return rows
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         passage, diagonal = self.of[entry], np.repeat(places, n) - self.at[entry] + GRAM * 32
         text = np.searchsorted(starts, np.repeat(places, n), side="right") - 1
@@ -130,7 +153,6 @@ class PassageIndex:
             for t, p, b in keys[:, counts >= self.needed[keys[1]]].T.tolist():
                 k = int(self.budgets[p])
                 found.add((t, p, b * 2 * (k + 1) - shift * (k + 1) - GRAM * 32 - k - int(starts[t])))
-        rows = []
         groups = sorted(found, key=lambda x: (self.sizes[x[1]], x))  # passages of like length are aligned together
         for i in range(0, len(groups), 512):
             part = groups[i:i + 512]

@@ -132,6 +132,12 @@ def test_every_excerpt_of_an_item_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, int(i.split()[0])) for i, _ in excerpts}
 
 
+def test_short_items_are_found_word_for_word():
+    index = PassageIndex([(1, "Who wrote Emma?"), (2, " 6 x 7\n"), (3, None), (4, " ")])
+    found = index.find(["who wrote\nemma?", "So 6 x 7, or 16 x 7 and 6 x 70.", "Who wrote Emmas?", "", "Is 6 x 7"])
+    assert sorted(found) == [(0, 1, 0, 15, 0, False), (1, 2, 3, 8, 0, False), (4, 2, 3, 8, 0, False)]
+
+
 def test_personal_data(spark, odd_documents):
     texts = ["a@b.c_x@y.z", "1.2.3.4 300.1.1.1", "+1 (040) 555-0631 and 4111 1111 1111 1112", "😀 x@y.de " + "1" * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
