@@ -18,11 +18,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple
     """Up to ``most`` rows ``(doc_id, text, label)``, chosen by a hash of the id, so always the same.
 
     Ids are chosen from the narrow ``labels`` (``doc_id, label``) first; only their texts are read.
+    Of repeated rows of an id, the one with the smallest text counts.
     """
     chosen = (labels.filter("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (texts(docs)
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").collect())
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect())
     return sorted(((r["doc_id"], r["text"] or "", r["label"]) for r in rows), key=str)
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from reviewlens.llm.decontamination import PassageIndex, benchmark_passages
 from reviewlens.llm.exact_dedup import FuseFilter, mark_exact_copies
 from reviewlens.llm.language_id import LanguageModel, identify_languages
+from reviewlens.llm.learning import labelled_sample
 from reviewlens.llm.line_dedup import drop_repeated_lines
 from reviewlens.llm.line_quality import LineChain, line_features, score_quality
 from reviewlens.llm.packing import best_fit_plan, pack_collection
@@ -176,6 +177,12 @@ def test_models_learn_and_take_odd_rows(odd_documents):
     assert {r.doc_id for r in found if r.lang_pred == "und"} == {2, 3}
 
 
+def test_a_sample_has_one_row_for_each_id(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, None), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, label int")
+    assert labelled_sample(docs, labels, 10) == [(1, "a", 1), (2, "", 0)]
+
+
 def test_digest_of_kept_text(odd_documents):
     row = next(r for r in mark_exact_copies(odd_documents).collect() if r.doc_id == 2)
     assert row.text_sha256 == hashlib.sha256(b"").hexdigest()
