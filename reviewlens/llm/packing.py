@@ -33,29 +33,40 @@ class TokenIds:
     """Token ids of texts by the tokenizer's library, which sees every recent word once.
 
     The tokenizer must lower-case words, drop white space and take punctuation for words of its own.
-    Up to ``most_words`` words are kept with their ids.
+    Words are kept with their ids until they take about ``most_bytes``.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
-        self.library, self.most_words, self.words = Tokenizer.from_file(path), most_words, {}
+    def __init__(self, path: str, most_bytes: int = 64 << 20):
+        self.library = Tokenizer.from_file(path)
+        self.merges, self.most_bytes, self.held, self.words = self.library.model, most_bytes, 0, {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids.  No token spans ASCII white space, so the runs between are encoded.
 
         Case and single full stops or commas are taken off first, so that more runs are known.
         """
-        if len(self.words) > self.most_words:
-            self.words.clear()
+        if self.held > self.most_bytes:
+            self.forget()
         split = []
         for text in texts:
             if b"<|" not in text and not JOINED.search(text):
                 text = text.lower().replace(b".", b" . ").replace(b",", b" , ")
             split.append(text.split())
         new = list(set().union(*split).difference(self.words))
-        for word, encoded in zip(new, self.library.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
-            self.words[word] = array("I", encoded.ids).tobytes()
+        for word in new:
+            if word.isalpha() and word.islower():  # ASCII letters are one word, which goes straight to the merges
+                found = [token.id for token in self.merges.tokenize(word.decode())]
+            else:
+                found = self.library.encode(word.decode(), add_special_tokens=False).ids
+            ids = self.words[word] = array("I", found).tobytes()
+            self.held += len(word) + len(ids) + 150  # with what Python needs for two objects and their entry
         return [b"".join(map(self.words.__getitem__, runs)) for runs in split]
 
+    def forget(self) -> None:
+        """Free the words."""
+        self.words.clear()
+        self.held = 0
+
 
 @lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:
@@ -74,17 +85,20 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: i
 
     def cut(batches):
         tokens = token_ids(tokenizer)
-        for batch in slices(batches, "text"):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), tokens.encode(
-                    [x.as_py() or b"" for x in batch.column("text").cast(pa.binary())])):
-                text += closing
-                for at in range(0, len(text), 4 * window):
-                    piece = text[at:at + 4 * window]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(text) // 4, piece))
-            columns = list(zip(*rows))[:len(names)]
-            types = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        try:
+            for batch in slices(batches, "text"):
+                rows = []
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), tokens.encode(
+                        [x.as_py() or b"" for x in batch.column("text").cast(pa.binary())])):
+                    text += closing
+                    for at in range(0, len(text), 4 * window):
+                        piece = text[at:at + 4 * window]
+                        rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(text) // 4, piece))
+                columns = list(zip(*rows))[:len(names)]
+                types = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        finally:
+            tokens.forget()  # the worker lives on after the task
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids

@@ -305,8 +305,8 @@ def likeliest(meetings: DataFrame) -> DataFrame:
 def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFrame:
     everyone = stored(signatures(docs, words, percent), "signatures")
     copies = stored(equal_sets(everyone), "equal-sets")
-    signed = everyone.join(copies, ["doc_id", "content"], "left_anti")
-    open_parts = stored(agreeing_parts(signed), "agreeing-parts")
+    # Sizes and sketches are later read from the stored table, so the wide rows cross a shuffle only here.
+    open_parts = stored(agreeing_parts(everyone.join(copies, ["doc_id", "content"], "left_anti")), "agreeing-parts")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     roots = components(links)
     for seed in range(rounds + 1):
@@ -317,7 +317,7 @@ def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFram
         order = F.xxhash64("id", F.lit(seed)) if seed else F.col("id")
         chosen = open_parts.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("root", order).alias("other"))
         pairs = open_parts.join(chosen, "key").filter("root <> other").select(F.col("id").alias("a"), "b")
-        more = verified(likeliest(pairs), signed, docs, words, percent)
+        more = verified(likeliest(pairs), everyone, docs, words, percent)
         found = more.count()
         if found:
             links = links.unionByName(more)
@@ -326,7 +326,7 @@ def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFram
             break
     open_parts = still_apart(open_parts, roots)
     if not open_parts.isEmpty():
-        more = verified(near_in_blocks(open_parts, signed, percent), signed, docs, words, percent)
+        more = verified(near_in_blocks(open_parts, everyone, percent), everyone, docs, words, percent)
         if not more.isEmpty():
             roots = components(links.unionByName(more))
     return (everyone.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")

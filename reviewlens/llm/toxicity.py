@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, texts
+from reviewlens.llm.common import read_documents, slices, texts
 from reviewlens.llm.learning import fit_calibration, fold, labelled_sample, sigmoid
 
 BLOCK = 64
@@ -78,7 +78,7 @@ class NearestExamples:
         found: Counter = Counter({0: 1})
         for run, n in runs.items():
             if (own := self.known.get(run)) is None:
-                if len(self.known) > 400_000:
+                if len(self.known) > 150_000:
                     self.known.clear()
                 own = self.known[run] = tuple(self.terms[t] for t in word_terms(run) if t in self.terms)
             for term in own:
@@ -132,13 +132,14 @@ def score_toxicity(docs: DataFrame, examples: NearestExamples, threshold: float
 
     def score(batches):
         index, cache = shared.value, {}
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found = [index.score(x.as_py() or "", cache) for x in batch.column("text")]
             scores, nearest, terms = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array([int(s >= threshold) for s in scores], pa.int32()),
                  pa.array([[str(i) for i in x] for x in nearest], pa.list_(pa.string())), pa.array(terms, pa.list_(pa.string()))],
                 ["doc_id", "score", "predicted", "nearest", "terms"])
+        index.known.clear()  # the worker lives on after the task
 
     return (texts(docs).mapInArrow(
         score, f"doc_id {kind}, score double, predicted int, nearest array<string>, terms array<string>"))
@@ -149,10 +150,11 @@ def drop_toxic(docs: DataFrame, examples: NearestExamples, threshold: float = 0.
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def keep(batches):
-        cache = {}
-        for batch in batches:
+        index, cache = shared.value, {}
+        for batch in slices(batches, "text"):
             texts = batch.column("text").cast(pa.string())
-            yield batch.filter(pa.array([shared.value.score(x.as_py() or "", cache)[0] < threshold for x in texts], pa.bool_()))
+            yield batch.filter(pa.array([index.score(x.as_py() or "", cache)[0] < threshold for x in texts], pa.bool_()))
+        index.known.clear()  # the worker lives on after the task
 
     return docs.mapInArrow(keep, docs.schema)
 
