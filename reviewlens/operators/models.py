@@ -7,8 +7,10 @@ stages instead of refitting them on the rows being scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LinearSVC, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Tokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import NUM_BUCKETS
 from reviewlens.functions.text import clean_text
-from reviewlens.session import path_exists
+from reviewlens.session import materialize, path_exists
 
 MODEL_KINDS = {
     "linear_svc": "org.apache.spark.ml.classification.LinearSVCModel",
@@ -28,6 +30,9 @@ MODEL_KINDS = {
 }
 
 
+CLEAN_TEXT = "clean_text"
+
+
 class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage that writes the cleaned review text (letters only, word tokens,
     lower case, cleaning stop words removed).  NULL text becomes ""."""
@@ -36,7 +41,7 @@ class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
                       typeConverter=TypeConverters.toListString)
 
     @keyword_only
-    def __init__(self, inputCol: str = "text", outputCol: str = "clean_text",
+    def __init__(self, inputCol: str = "text", outputCol: str = CLEAN_TEXT,
                  stopWords: list[str] | None = None):
         super().__init__()
         self._setDefault(stopWords=[])
@@ -54,9 +59,9 @@ def feature_stages(feature_stop_words: list[str], cleaning_stop_words: list[str]
     stages = []
     text_col = "text"
     if cleaning_stop_words is not None:
-        stages.append(ReviewCleaner(inputCol="text", outputCol="clean_text",
+        stages.append(ReviewCleaner(inputCol="text", outputCol=CLEAN_TEXT,
                                     stopWords=sorted(set(cleaning_stop_words))))
-        text_col = "clean_text"
+        text_col = CLEAN_TEXT
     stages += [
         Tokenizer(inputCol=text_col, outputCol="words"),
         StopWordsRemover(inputCol="words", outputCol="filtered",
@@ -69,8 +74,12 @@ def feature_stages(feature_stop_words: list[str], cleaning_stop_words: list[str]
     return stages
 
 
+def svm(reg_param: float = 0.1) -> LinearSVC:
+    return LinearSVC(featuresCol="features", labelCol="label", maxIter=10, regParam=reg_param)
+
+
 def svm_pipeline(feature_stop_words, cleaning_stop_words=None) -> Pipeline:
-    clf = LinearSVC(featuresCol="features", labelCol="label", maxIter=10, regParam=0.1)
+    clf = svm()
     return Pipeline(stages=feature_stages(feature_stop_words, cleaning_stop_words, True) + [clf])
 
 
@@ -90,20 +99,36 @@ def gbt_pipeline(feature_stop_words, cleaning_stop_words=None, seed: int = 42) -
     return Pipeline(stages=feature_stages(feature_stop_words, cleaning_stop_words, True) + [selector, clf])
 
 
+def term_counts(stages: list, rows: DataFrame) -> tuple[list, list, DataFrame]:
+    """Clean, tokenise and count the terms of all texts once, and store the counts.
+
+    ``stages`` are those of a pipeline.  Returns the ones that need no fitting, the rest, and the stored
+    rows: the columns of ``rows`` with the counts in place of ``text``.  NULL text counts as empty.
+    """
+    split = next(i for i, stage in enumerate(stages) if isinstance(stage, Estimator))
+    fixed, rest = stages[:split], stages[split:]
+    counted = PipelineModel(stages=fixed).transform(rows.withColumn("text", F.coalesce("text", F.lit(""))))
+    kept = [c for c in rows.columns if c != "text"]
+    return fixed, rest, materialize(rows.sparkSession, counted.select(*kept, fixed[-1].getOutputCol()))
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit on training rows; NULL text is never passed to the tokenizer."""
-    rows = train.select(F.coalesce("text", F.lit("")).alias("text"),
-                        F.col("label").cast("double").alias("label")).persist()
-    try:
-        return pipeline.fit(rows)
-    finally:
-        rows.unpersist()
+    """Fit on training rows.  Later passes over them read stored term counts, not texts."""
+    rows = train.select("text", F.col("label").cast("double").alias("label"))
+    fixed, rest, counts = term_counts(pipeline.getStages(), rows)
+    return PipelineModel(stages=fixed + Pipeline(stages=rest).fit(counts).stages)
+
+
+def cleans(model: PipelineModel) -> bool:
+    """Whether the pipeline starts by cleaning the text."""
+    return isinstance(model.stages[0], ReviewCleaner)
 
 
-def score(model: PipelineModel, df: DataFrame, score_kind: str = "raw") -> DataFrame:
+def score(model: PipelineModel, df: DataFrame, score_kind: str = "raw", also: Sequence[str] = ()) -> DataFrame:
     """Add ``prediction`` and ``score`` (raw class-1 score, or class-1 probability).
 
-    NULL text is scored as "" and then given NULL prediction and score.
+    NULL text is scored as "" and then given NULL prediction and score.  ``also`` names columns that
+    the pipeline makes on the way and that stay in the result.
     """
     keep = df.columns
     prepared = df.withColumn("_text_missing", F.col("text").isNull()).withColumn(
@@ -115,7 +140,7 @@ def score(model: PipelineModel, df: DataFrame, score_kind: str = "raw") -> DataF
         *[F.col(c) for c in keep if c != "text"],
         F.when(~F.col("_text_missing"), F.col("text")).alias("text"),
         F.when(~F.col("_text_missing"), F.col("prediction")).alias("prediction"),
-        F.when(~F.col("_text_missing"), s).alias("score")).select(*keep, "prediction", "score")
+        F.when(~F.col("_text_missing"), s).alias("score"), *also).select(*keep, "prediction", "score", *also)
 
 
 def save(model: PipelineModel, path: str, overwrite: bool) -> str:

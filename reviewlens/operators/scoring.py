@@ -7,12 +7,20 @@ written in one Spark write job into its own folder, which commits atomically, so
 results and the record of consumed messages can never disagree: a crash before the
 commit leaves nothing, a crash after it leaves everything.  The next batch skips
 every message id already in a committed folder, and raw rows are never deleted.
+
+The log is partitioned by kind and publish date.  A redelivered message keeps its publish time, so
+a batch compares its messages with the marks of its own dates alone.  Each run of the batch job also
+records how many rows of which ids it saw for each date; the next run reads only the dates where that
+has changed.  Work and reads thus follow what is new, not the history.
 """
 
 from __future__ import annotations
 
+import json
+from datetime import date, timedelta
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,18 +44,23 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("sentiment", T.StringType()),
     T.StructField("data", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("publish_date", T.DateType()),
 ])
 
+PARTITIONS = ["kind", "publish_date"]
+
 RESULT_COLUMNS = ["message_id", "position", "title", "review_id", "name", "text", "rating", "sentiment"]
 
 
 def score_flat(flat: DataFrame, model: PipelineModel, cleaning_stop_words) -> DataFrame:
     """Add ``sentiment``: the model's named prediction, Unknown for NULL or empty cleaned text."""
-    scored = MD.score(model, flat)
-    cleaned = clean_text("text", cleaning_stop_words)
+    if MD.cleans(model):  # the text is cleaned on the way to the prediction
+        scored, cleaned = MD.score(model, flat, also=[MD.CLEAN_TEXT]), F.col(MD.CLEAN_TEXT)
+    else:
+        scored, cleaned = MD.score(model, flat), clean_text("text", cleaning_stop_words)
     sentiment = F.when(cleaned.isNull() | (cleaned == ""), F.lit(UNKNOWN)).otherwise(
         sentiment_name("prediction"))
-    return scored.withColumn("sentiment", sentiment).drop("prediction", "score")
+    return scored.withColumn("sentiment", sentiment).select(*flat.columns, "sentiment")
 
 
 def outcomes(new_raw: DataFrame, model: PipelineModel | None, cleaning_stop_words=None) -> DataFrame:
@@ -64,25 +77,42 @@ def outcomes(new_raw: DataFrame, model: PipelineModel | None, cleaning_stop_word
         "kind", F.lit("message"))
     quarantined = parsed.filter(~F.col("valid")).select(
         "message_id", "publish_time", "data", "reason").withColumn("kind", F.lit("quarantine"))
-    cols = [f.name for f in OUTCOME_SCHEMA.fields]
+    both = results.unionByName(marks, allowMissingColumns=True).unionByName(quarantined, allowMissingColumns=True)
+    return in_log_form(both.withColumn("publish_date", publish_day()))
+
+
+def in_log_form(rows: DataFrame) -> DataFrame:
+    """The columns of the log; those that ``rows`` lacks are NULL."""
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in OUTCOME_SCHEMA.fields])
+
 
-    def shaped(df):
-        return df.select(*[F.col(c).cast(OUTCOME_SCHEMA[c].dataType) if c in df.columns
-                           else F.lit(None).cast(OUTCOME_SCHEMA[c].dataType).alias(c) for c in cols])
-    return shaped(results).unionByName(shaped(marks)).unionByName(shaped(quarantined))
+def publish_day() -> Column:
+    """The date of ``publish_time``; rows without one share the first day of 1970."""
+    return F.coalesce(F.to_date("publish_time"), F.lit("1970-01-01").cast("date"))
 
 
-def consumed_ids(log: DataFrame) -> DataFrame:
-    return log.filter(F.col("kind").isin("message", "quarantine")).select("message_id").distinct()
+def of_days(rows: DataFrame, days: list[date]) -> DataFrame:
+    """The raw rows published on ``days``; the range of times also reaches the scan, which skips other files."""
+    time = F.col("publish_time")
+    first, last = F.lit(min(days)).cast("timestamp"), F.lit(max(days) + timedelta(days=1)).cast("timestamp")
+    return rows.filter(time.isNull() | (time >= first) & (time < last)).filter(publish_day().isin(days))
+
+
+def consumed_ids(log: DataFrame, days: list[date]) -> DataFrame:
+    """Ids of the consumed messages among those published on ``days``."""
+    return log.filter(F.col("kind").isin("message", "quarantine") & F.col("publish_date").isin(days)).select("message_id")
 
 
 def unconsumed(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Raw messages (one per id, payload parsed once) not yet recorded in the outcome log."""
-    return M.dedupe_parsed(raw).join(consumed_ids(log), "message_id", "left_anti")
+    days = [r[0] for r in raw.select(publish_day()).distinct().collect()]  # as many as dates
+    return M.dedupe_parsed(raw).join(consumed_ids(log, days), "message_id", "left_anti")
 
 
 def write_batch(spark: SparkSession, raw: DataFrame, log_path: str, number: int,
-                model: PipelineModel | None, cleaning_stop_words=None, fmt: str = "parquet") -> None:
+                model: PipelineModel | None, cleaning_stop_words=None, fmt: str = "parquet",
+                seen_days: dict[str, str] | None = None) -> None:
     """Process the unconsumed messages of ``raw`` into outcome folder ``number`` (overwriting it).
 
     Only batches numbered below ``number`` count as already consumed, so replaying a
@@ -90,16 +120,36 @@ def write_batch(spark: SparkSession, raw: DataFrame, log_path: str, number: int,
     """
     log = V.read_batches(spark, log_path, OUTCOME_SCHEMA, below=number, fmt=fmt)
     out = outcomes(unconsumed(raw, log), model, cleaning_stop_words)
-    out.write.mode("overwrite").format(fmt).save(V.batch_path(log_path, number))
+    if seen_days is not None:
+        seen = spark.createDataFrame([("days", json.dumps(seen_days))], "kind string, data string")
+        out = out.unionByName(in_log_form(seen))
+    # One file for a small date, several for a large one.
+    out.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).format(fmt).save(
+        V.batch_path(log_path, number))
+
+
+def delivered_days(raw: DataFrame) -> dict[str, str]:
+    """For each publish date a mark that changes with the rows delivered for it: one entry per date."""
+    ids = F.sum(F.xxhash64("message_id").cast("decimal(38,0)"))
+    days = raw.groupBy(publish_day().alias("day")).agg(F.concat_ws(":", F.count("*"), ids).alias("mark"))
+    return {str(r.day): r.mark for r in days.collect()}
 
 
 def drain_once(spark: SparkSession, raw: DataFrame, log_path: str,
                model: PipelineModel | None, cleaning_stop_words=None, fmt: str = "parquet") -> int:
-    """Run the batch job once over the raw table as it is now; returns the batch number."""
+    """Run the batch job once over the raw table as it is now; returns the number of the last batch.
+
+    Payloads are read only for dates with rows that the last run did not see; without any, no batch is written.
+    """
     done = V.committed_batches(spark, log_path)
-    number = (max(done) if done else 0) + 1
-    write_batch(spark, raw, log_path, number, model, cleaning_stop_words, fmt)
-    return number
+    last = max(done) if done else 0
+    before = V.read_batches(spark, log_path, OUTCOME_SCHEMA, after=last - 1, fmt=fmt).filter("kind = 'days'").first()
+    before, now = json.loads(before.data) if before else {}, delivered_days(raw)
+    changed = [date.fromisoformat(day) for day, mark in now.items() if before.get(day) != mark]
+    if changed:
+        last += 1
+        write_batch(spark, of_days(raw, changed), log_path, last, model, cleaning_stop_words, fmt, before | now)
+    return last
 
 
 def read_log(spark: SparkSession, log_path: str, fmt: str = "parquet") -> DataFrame:

@@ -58,7 +58,7 @@ def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def committed_batches(spark: SparkSession, path: str, prefix: str = "b") -> list[int]:
+def committed_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
     """Numbers of committed batch folders ``<prefix>NNNNNN`` below ``path``."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
@@ -72,14 +72,20 @@ def committed_batches(spark: SparkSession, path: str, prefix: str = "b") -> list
     return sorted(out)
 
 
-def batch_path(path: str, number: int, prefix: str = "b") -> str:
+def batch_path(path: str, number: int, prefix: str = "batch=") -> str:
     return f"{path.rstrip('/')}/{prefix}{number:06d}"
 
 
-def read_batches(spark: SparkSession, path: str, schema, prefix: str = "b",
-                 below: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Union of committed batch folders (optionally only those numbered below ``below``)."""
-    nums = [n for n in committed_batches(spark, path, prefix) if below is None or n < below]
+def read_batches(spark: SparkSession, path: str, schema, prefix: str = "batch=", below: int | None = None,
+                 after: int = 0, fmt: str = "parquet") -> DataFrame:
+    """Union of committed batch folders, optionally only those numbered below ``below`` and above ``after``.
+
+    Batches may be partitioned inside; a filter on the partition columns then leaves their other files unread.
+    """
+    nums = [n for n in committed_batches(spark, path, prefix) if n > after and (below is None or n < below)]
     if not nums:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load([batch_path(path, n, prefix) for n in nums])
+    reader = spark.read.schema(schema).format(fmt)
+    if prefix.endswith("="):
+        reader = reader.option("basePath", path)
+    return reader.load([batch_path(path, n, prefix) for n in nums]).select(schema.names)
