@@ -31,16 +31,15 @@ def latest_versions(flat: DataFrame) -> DataFrame:
                       "times_seen", "first_seen", "last_seen")
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two latest-version tables by review id (both in ``LATEST_COLUMNS`` form).
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """One row per review id from several latest-version tables put together (``LATEST_COLUMNS`` form).
 
-    The newer version wins (publish time, then message id); counts of distinct
-    messages add up, which is exact when the two inputs hold disjoint messages.
+    The newest version wins (publish time, then message id); counts of distinct
+    messages add up, which is exact when the tables hold disjoint messages.
     """
-    both = current.select(*LATEST_COLUMNS).unionByName(incoming.select(*LATEST_COLUMNS))
     order = F.struct("last_seen", "message_id")
     version = F.struct("title", "name", "text", "rating", "message_id")
-    agg = (both.groupBy("review_id")
+    agg = (rows.groupBy("review_id")
                .agg(F.max_by(version, order).alias("v"),
                     F.sum("times_seen").cast("bigint").alias("times_seen"),
                     F.min("first_seen").alias("first_seen"),
@@ -100,6 +99,34 @@ def rollup(valid: DataFrame, latest: DataFrame) -> DataFrame:
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts[1:]])
 
 
+#: What a title's row in the roll-up is made of; sums of these over several tables are the sums over all.
+TOTAL_COLUMNS = ["n_messages", "n_reviews", "rating_sum", "rating_count", "ones", "twos", "threes", "fours", "fives"]
+
+
+def review_totals(latest: DataFrame, sign: int = 1) -> DataFrame:
+    """What each current review adds to its title, or takes from it if ``sign`` is -1."""
+    rating = F.col("rating")
+    stars = [F.when(rating == i, sign).otherwise(0).alias(name) for i, name in enumerate(TOTAL_COLUMNS[4:], 1)]
+    return latest.select("title", F.lit(0).alias("n_messages"), F.lit(sign).alias("n_reviews"),
+                         (F.coalesce(rating, F.lit(0)) * sign).alias("rating_sum"),
+                         F.when(rating.isNotNull(), sign).otherwise(0).alias("rating_count"), *stars)
+
+
+def message_totals(valid: DataFrame) -> DataFrame:
+    """What each valid message adds to its title."""
+    return valid.select("title", *[F.lit(int(c == "n_messages")).alias(c) for c in TOTAL_COLUMNS])
+
+
+def sum_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("title").agg(*[F.sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
+
+
+def rollup_of_totals(totals: DataFrame) -> DataFrame:
+    """The same rows as ``rollup``, from totals by title."""
+    average = F.when(F.col("rating_count") > 0, F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")
+    return sum_totals(totals).select("title", "n_messages", "n_reviews", average, *TOTAL_COLUMNS[4:])
+
+
 def frequent_terms(texts: DataFrame, col: str, k: int) -> DataFrame:
     """Misra-Gries frequent words: per-partition summaries of at most k counters, merged.
 

@@ -15,6 +15,7 @@ from reviewlens.plans.models import sentiment_model
 from reviewlens.session import slug, storage_path
 from reviewlens.sources.tables import read_table, stop_word_list, table_path
 from reviewlens.streaming import messages as SM
+from reviewlens.streaming import review_tables as RT
 
 
 def _state(spark, job, folder, *rest):
@@ -74,17 +75,22 @@ def stream_score_messages(spark, folder):
     return S.results(_stream_outcomes(spark, folder, "stream_score_messages", model, stop))
 
 
+def _review_tables(spark, folder):
+    """One stream keeps the reviews table and the roll-up; a job finds done what the other has read."""
+    tables = _state(spark, "review_tables", folder, "tables")
+    RT.run_review_tables(spark, table_path(folder, "review_messages"), tables,
+                         _state(spark, "review_tables", folder, "checkpoint"))
+    return tables
+
+
 def stream_upsert_reviews(spark, folder):
-    table = _state(spark, "stream_upsert_reviews", folder, "reviews")
-    ckpt = _state(spark, "stream_upsert_reviews", folder, "checkpoint")
-    SM.run_upsert_stream(spark, table_path(folder, "review_messages"), table, ckpt)
-    out = SM.read_reviews_table(spark, table)
-    if out is None:
-        from reviewlens.operators.reviews import latest_versions
-        from reviewlens.operators.messages import flatten, parse, valid_messages
-        empty = read_table(spark, folder, "review_messages").limit(0)
-        return latest_versions(flatten(valid_messages(parse(empty)), keep=("publish_time",)))
-    return out
+    """The current version of every delivered review."""
+    return RT.read_reviews(spark, _review_tables(spark, folder))
+
+
+def stream_business_rollup(spark, folder):
+    """Messages, current reviews and ratings of each business title, corrected as reviews change."""
+    return RT.read_rollup(spark, _review_tables(spark, folder))
 
 
 def hourly_ratings_stream(spark, folder):

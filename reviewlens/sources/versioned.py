@@ -89,3 +89,12 @@ def read_batches(spark: SparkSession, path: str, schema, prefix: str = "batch=",
     if prefix.endswith("="):
         reader = reader.option("basePath", path)
     return reader.load([batch_path(path, n, prefix) for n in nums]).select(schema.names)
+
+
+def size_in_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes of all files below the folders."""
+    total = 0
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        total += fs.getContentSummary(p).getLength()
+    return total

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from reviewlens import schemas
 from reviewlens.operators import messages as M
-from reviewlens.operators import reviews as R
 from reviewlens.operators import scoring as S
 from reviewlens.sources import versioned as V
 
@@ -42,7 +41,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
     q = (stream.writeStream.foreachBatch(fn).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -56,55 +55,7 @@ def run_outcome_stream(spark: SparkSession, source_path: str, log_path: str, che
     """Flatten (and score, given a model) every new message once; quarantine invalid ones."""
     def each(batch: DataFrame, epoch_id: int) -> None:
         S.write_batch(batch.sparkSession, batch, log_path, epoch_id + 1, model, cleaning_stop_words)
-    _run(message_stream(spark, source_path, files_per_trigger), each, checkpoint)
-
-
-UPSERT_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + [T.StructField(c, t) for c, t in [
-        ("review_id", T.StringType()), ("title", T.StringType()), ("name", T.StringType()),
-        ("text", T.StringType()), ("rating", T.IntegerType()), ("message_id", T.StringType()),
-        ("times_seen", T.LongType()), ("first_seen", T.TimestampType()),
-        ("last_seen", T.TimestampType())]])
-
-
-def read_reviews_table(spark: SparkSession, table_path: str, below: int | None = None) -> DataFrame | None:
-    nums = [n for n in V.committed_batches(spark, table_path, "v") if below is None or n < below]
-    if not nums:
-        return None
-    snap = spark.read.schema(UPSERT_SCHEMA).parquet(V.batch_path(table_path, nums[-1], "v"))
-    return snap.filter(F.col("kind") == "review").select(*R.LATEST_COLUMNS)
-
-
-def run_upsert_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
-                      files_per_trigger: int | None = None) -> None:
-    """Merge each new message's reviews into a reviews table keyed by review id.
-
-    Version ``v<batch>`` holds the merged table plus the ids of the messages that batch
-    consumed, written in one job; a replayed batch rebuilds it from the versions below.
-    """
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        spark_ = batch.sparkSession
-        number = epoch_id + 1
-        nums = [n for n in V.committed_batches(spark_, table_path, "v") if n < number]
-        paths = [V.batch_path(table_path, n, "v") for n in nums]
-        if paths:
-            seen = (spark_.read.schema(UPSERT_SCHEMA).parquet(*paths)
-                    .filter(F.col("kind") == "message").select("message_id"))
-            new = M.dedupe_parsed(batch).join(seen, "message_id", "left_anti")
-        else:
-            new = M.dedupe_parsed(batch)
-        parsed = M.parse(new)
-        valid = M.valid_messages(parsed)
-        latest = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
-        current = read_reviews_table(spark_, table_path, below=number)
-        merged = latest if current is None else R.merge_latest(current, latest)
-        out = (merged.withColumn("kind", F.lit("review"))
-               .unionByName(parsed.select("message_id").withColumn("kind", F.lit("message")),
-                            allowMissingColumns=True))
-        out.select(*[F.col(f.name).cast(f.dataType) for f in UPSERT_SCHEMA.fields]) \
-           .write.mode("overwrite").parquet(V.batch_path(table_path, number, "v"))
-    _run(message_stream(spark, source_path, files_per_trigger), each, checkpoint)
+    run_batches(message_stream(spark, source_path, files_per_trigger), each, checkpoint)
 
 
 HOURLY_SCHEMA = T.StructType([
@@ -135,7 +86,7 @@ def run_hourly_stream(spark: SparkSession, source_path: str, table_path: str, ch
         (batch.select("title", F.col("w.start").alias("hour"), "n_messages", "n_reviews",
                       "rating_sum", "rating_count", F.lit(epoch_id).cast("bigint").alias("batch"))
               .write.mode("overwrite").parquet(V.batch_path(table_path, epoch_id + 1, "u")))
-    _run(agg, each, checkpoint, output_mode="update")
+    run_batches(agg, each, checkpoint, output_mode="update")
 
 
 def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:

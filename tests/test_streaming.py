@@ -16,6 +16,7 @@ from reviewlens.operators import reviews as R
 from reviewlens.operators import scoring as S
 from reviewlens.sources import versioned as V
 from reviewlens.streaming import messages as SM
+from reviewlens.streaming import review_tables as RT
 
 
 def made_up_messages(n=12):
@@ -93,19 +94,63 @@ def test_drain_twice_adds_nothing_and_skips_uncommitted(spark, work):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_upsert_stream_equals_batch_latest(spark, work):
-    rows = made_up_messages()
-    arrivals = write_arrivals(spark, rows, os.path.join(work, "arrivals"), 2)
+def changing_messages():
+    # Made-up deliveries: r0 changes its rating, then its title; r1 comes back late and unchanged.
+    t0 = dt.datetime(2025, 3, 1, 12, 0)
+
+    def message(number, hours, title, *reviews):
+        listed = [{"id": i, "text": f"text {rating}", "rating": rating, "user": {"name": "A"}} for i, rating in reviews]
+        data = json.dumps({"title": title, "average_rating": 3, "reviews": listed})
+        return (str(number), t0 + dt.timedelta(hours=hours), data, None, "sub")
+    return [message(1, 0, "Old", ("r0", 5), ("r1", 4)), message(2, 30, "Old", ("r2", None)),
+            message(3, 60, "Old", ("r0", 1)), message(3, 60, "Old", ("r0", 1)),
+            message(4, 90, "New", ("r0", 2)), message(5, -50, "Old", ("r1", 1), ("r3", 3)),
+            message(6, 95, "Empty"), message(7, 96, "New", ("r2", 5), ("r2", 4)), message(8, 10, "Late", ("r0", 5))]
+
+
+@pytest.mark.parametrize("rows", [made_up_messages(), changing_messages()])
+def test_streamed_tables_equal_the_batch_jobs(spark, work, rows):
+    arrivals = write_arrivals(spark, rows, os.path.join(work, "arrivals"), 4)
     src = os.path.join(work, "raw")
     os.makedirs(src)
-    table, ckpt = os.path.join(work, "reviews"), os.path.join(work, "ckpt")
+    table, ckpt = os.path.join(work, "tables"), os.path.join(work, "ckpt")
     for k, a in enumerate(arrivals):
         land(spark, src, a, k)
-        SM.run_upsert_stream(spark, src, table, ckpt)
-    got = SM.read_reviews_table(spark, table)
+        RT.run_review_tables(spark, src, table, ckpt)
+    # A batch that ran before a crash runs again when the stream restarts.
+    RT.add_batch(spark.read.schema(schemas.REVIEW_MESSAGES).parquet(arrivals[-1]), table, len(arrivals))
     raw = spark.createDataFrame(rows, schemas.REVIEW_MESSAGES)
-    want = R.latest_versions(M.read_valid_flat(raw, keep=("publish_time",)))
-    assert sorted(got.collect()) == sorted(want.select(*R.LATEST_COLUMNS).collect())
+    valid = M.valid_messages(M.parse(M.dedupe_parsed(raw)))
+    want = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
+    assert sorted(RT.read_reviews(spark, table).collect()) == sorted(want.select(*R.LATEST_COLUMNS).collect())
+    assert sorted(map(str, RT.read_rollup(spark, table).collect())) == sorted(map(str, R.rollup(valid, want).collect()))
+
+
+def test_changes_are_appended_and_merged_at_times(spark, work):
+    table = os.path.join(work, "tables")
+    merged = []
+    for number, row in enumerate(made_up_messages()[:8], 1):
+        RT.add_batch(spark.createDataFrame([row], schemas.REVIEW_MESSAGES), table, number)
+        merged.append(RT.merge_changes(spark, table))
+    assert merged[0] is False and 1 <= sum(merged) < 5
+    assert RT.read_reviews(spark, table).count() == 5
+
+
+def test_a_batch_reads_only_its_own_dates(spark, work):
+    log = os.path.join(work, "log")
+    raw = spark.createDataFrame(made_up_messages(), schemas.REVIEW_MESSAGES)
+    S.drain_once(spark, raw, log, None)
+    days = [dt.date(2025, 3, 1)]
+    marks = S.consumed_ids(S.read_log(spark, log), days)
+    assert {p.split("publish_date=")[1][:10] for p in marks.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == {"2025-03-01"}
+
+    # Only the date with a new row is read again, and nothing is written without new rows.
+    late = spark.createDataFrame([("4000", dt.datetime(2025, 2, 27, 1), "{bad", None, "sub")], schemas.REVIEW_MESSAGES)
+    before, now = S.delivered_days(raw), S.delivered_days(raw.unionByName(late))
+    assert [day for day in now if now[day] != before.get(day)] == ["2025-02-27"]
+    assert S.drain_once(spark, raw.unionByName(late), log, None) == 2
+    assert S.drain_once(spark, raw.unionByName(late), log, None) == 2
+    assert S.quarantine(S.read_log(spark, log)).count() == 2
 
 
 def test_hourly_stream_counts_late_rows(spark, work):
