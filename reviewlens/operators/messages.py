@@ -116,6 +116,30 @@ def flatten(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep)
 
 
+def salvage(parsed: DataFrame) -> DataFrame:
+    """One row per listed review of messages that single bad reviews made invalid.
+
+    Fields of the wrong type are NULL, but a rating sent as the text of one digit from 1 to 5 counts as that
+    number.  ``outcome`` is intact for a review that is valid as sent, repaired for another that has id and text,
+    and lost for the rest.  Each message must occur once.
+    """
+    reviews = parsed.filter((F.col("reason") == "bad_review") & F.col("_reviews").isNotNull()).select(
+        "message_id", "title", "average_rating", F.posexplode("_reviews").alias("_pos", "_e"))
+    e = F.col("_e")
+    sent = J.get(e, "$.rating")
+    digit = F.regexp_extract(J.string_or_null(sent), "^([1-5])$", 1)
+    rows = reviews.select(
+        "message_id", (F.col("_pos") + 1).cast("int").alias("position"), "title", "average_rating",
+        J.string_or_null(J.get(e, "$.id")).alias("review_id"), J.string_or_null(J.get(e, "$.user.name")).alias("name"),
+        J.string_or_null(J.get(e, "$.text")).alias("text"),
+        F.coalesce(J.integer_or_null(sent), F.when(digit != "", digit).cast("int")).alias("rating"),
+        (J.is_integer(sent) | J.is_null_or_absent(sent)).alias("_rating_ok"))
+    usable = F.col("review_id").isNotNull() & F.col("text").isNotNull()
+    outcome = (F.when(usable & F.col("name").isNotNull() & F.col("_rating_ok"), "intact")
+               .when(usable, "repaired").otherwise("lost"))
+    return rows.withColumn("outcome", outcome).drop("_rating_ok")
+
+
 def rating_lists(parsed: DataFrame) -> DataFrame:
     """Per message whose data is a JSON object: its ratings in list order (JSON integers, else NULL)."""
     objs = parsed.filter(J.is_object(F.col("_v")))

@@ -112,11 +112,40 @@ def term_counts(stages: list, rows: DataFrame) -> tuple[list, list, DataFrame]:
     return fixed, rest, materialize(rows.sparkSession, counted.select(*kept, fixed[-1].getOutputCol()))
 
 
+def fit_counted(stages: list, counts: DataFrame, most_cells: int = 1 << 28) -> list:
+    """Fit the last stages of a pipeline on stored term counts; returns the fitted stages.
+
+    Tree learners keep every training row as a dense array of whole numbers.  They are fitted on a sample
+    of rows when rows times columns exceed ``most_cells`` (4 bytes each, over the whole cluster); no
+    column is ever left out for size.  Other classifiers always see all rows.
+    """
+    *features, classifier = stages
+    fitted = Pipeline(stages=features).fit(counts)
+    rows = fitted.transform(counts)
+    if isinstance(classifier, GBTClassifier):
+        rows = within_cells(rows, classifier.getFeaturesCol(), most_cells)
+    return fitted.stages + [classifier.fit(rows)]
+
+
+def within_cells(rows: DataFrame, features: str, most_cells: int) -> DataFrame:
+    """``rows``, or an even sample of them that holds about ``most_cells`` values of ``features``."""
+    first = rows.select(features).first()
+    cells = rows.count() * first[0].size if first else 0
+    return rows if cells <= most_cells else rows.sample(most_cells / cells, seed=42)
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit on training rows.  Later passes over them read stored term counts, not texts."""
     rows = train.select("text", F.col("label").cast("double").alias("label"))
     fixed, rest, counts = term_counts(pipeline.getStages(), rows)
-    return PipelineModel(stages=fixed + Pipeline(stages=rest).fit(counts).stages)
+    return PipelineModel(stages=fixed + fit_counted(rest, counts))
+
+
+def score_counted(stages: list, counts: DataFrame, score_kind: str = "raw") -> DataFrame:
+    """Add ``score`` to stored term counts by the fitted last stages of a pipeline."""
+    scored = PipelineModel(stages=stages).transform(counts)
+    vector = "probability" if score_kind == "probability" else "rawPrediction"
+    return scored.select(*counts.columns, vector_to_array(F.col(vector))[1].alias("score"))
 
 
 def cleans(model: PipelineModel) -> bool:

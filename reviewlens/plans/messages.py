@@ -15,7 +15,8 @@ from reviewlens.functions.text import clean_text, strip_non_letters, word_tokens
 from reviewlens.operators import messages as M
 from reviewlens.operators import reviews as R
 from reviewlens.operators.evaluation import auc_counts
-from reviewlens.session import slug, storage_path
+from reviewlens.session import materialize, slug, storage_path
+from reviewlens.sources import versioned as V
 from reviewlens.sources.tables import read_table, stop_word_list
 
 
@@ -52,6 +53,27 @@ def quarantine_review_messages(spark, folder, write: bool = True):
     return spark.read.parquet(path)
 
 
+SALVAGED_COLUMNS = ["message_id", "position", "title", "review_id", "name", "text", "rating", "outcome"]
+
+
+def salvage_quarantined_reviews(spark, folder, write: bool = True):
+    """Every listed review of the messages that one bad review sent to quarantine, and what became of it.
+
+    Intact and repaired reviews are appended to a table in the form of the flat reviews.  Messages whose
+    reviews it already holds are left out, so a second run adds nothing.
+    """
+    rows = M.salvage(_parsed_distinct(spark, folder))
+    if write:
+        path = storage_path(spark, "tables", "salvaged_reviews", slug(folder))
+        won = rows.filter("outcome <> 'lost'").select(*M.FLAT_COLUMNS)
+        held = V.read_batches(spark, path, won.schema)
+        new = materialize(spark, won.join(held.select("message_id").distinct(), "message_id", "left_anti"))
+        if not new.isEmpty():
+            batches = V.committed_batches(spark, path)
+            new.write.mode("overwrite").parquet(V.batch_path(path, max(batches, default=0) + 1))
+    return rows.select(*SALVAGED_COLUMNS)
+
+
 def flatten_review_messages(spark, folder):
     return M.flatten(M.valid_messages(_parsed_distinct(spark, folder))).select(*M.FLAT_COLUMNS)
 
@@ -186,6 +208,26 @@ SELECT message_id, publish_time, data,
             ELSE 'bad_review' END AS reason
 FROM checked WHERE NOT valid"""
 
+SALVAGE_QUARANTINED_REVIEWS_SQL = _MESSAGES_CTE + f""",
+listed AS (
+  SELECT message_id, CASE WHEN t_type = 'VARCHAR' THEN json_extract_string(data, '$.title') END AS title,
+         unnest(elems) AS e, generate_subscripts(elems, 1)::INTEGER AS position
+  FROM checked
+  WHERE NOT valid AND is_obj AND t_type <> 'NULL' AND a_type IS NOT NULL AND elems IS NOT NULL),
+fields AS (
+  SELECT message_id, position, title, json_type(e, '$.rating') AS r_type, json_extract_string(e, '$.rating') AS sent,
+         CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN json_extract_string(e, '$.id') END AS review_id,
+         CASE WHEN json_type(e, '$.user.name') = 'VARCHAR' THEN json_extract_string(e, '$.user.name') END AS name,
+         CASE WHEN json_type(e, '$.text') = 'VARCHAR' THEN json_extract_string(e, '$.text') END AS text
+  FROM listed)
+SELECT message_id, position, title, review_id, name, text,
+       CASE WHEN r_type IN {_INT} OR r_type = 'VARCHAR' AND sent IN ('1', '2', '3', '4', '5')
+            THEN sent::INTEGER END AS rating,
+       CASE WHEN review_id IS NULL OR text IS NULL THEN 'lost'
+            WHEN name IS NOT NULL AND (r_type IS NULL OR r_type = 'NULL' OR r_type IN {_INT}) THEN 'intact'
+            ELSE 'repaired' END AS outcome
+FROM fields"""
+
 MESSAGE_RATING_LISTS_SQL = _MESSAGES_CTE + f"""
 SELECT message_id, ratings, len(ratings)::INTEGER AS n_reviews,
        len(list_filter(ratings, lambda x: x IS NOT NULL))::INTEGER AS n_rated

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from reviewlens.operators import naive_bayes as NB
 from reviewlens.operators import terms as TM
 from reviewlens.operators.evaluation import auc_by_part, binned_auc
 from reviewlens.plans.corpus import corpus
+from reviewlens.plans.messages import latest_review_versions
 from reviewlens.session import materialize, slug, storage_path
 from reviewlens.sources.tables import read_corpus_json, read_table, stop_word_list
 
@@ -46,24 +48,31 @@ def _stops(spark, folder):
     return stop_word_list(spark, folder, "features"), stop_word_list(spark, folder, "cleaning")
 
 
-def _report(model: PipelineModel, rows: DataFrame, parts: list[str], score_kind: str) -> DataFrame:
-    scored = MD.score(model, rows.select("review_id", "text", "label", "part"), score_kind)
-    spark = rows.sparkSession
-    return auc_by_part(materialize(spark, scored.select("part", "label", "score")), parts)
+def _svm(spark, folder):
+    feats, cleaning = _stops(spark, folder)
+    return MD.svm_pipeline(feats, cleaning)
+
+
+def _fit_and_report(pipeline: Pipeline, rows: DataFrame, parts: list[str], score_kind: str = "raw",
+                    fitted_on: str | None = "train") -> tuple[PipelineModel, DataFrame]:
+    """Fit on the rows of one part (or all) and report every part; each text is cleaned and counted once."""
+    labelled = rows.select("part", "text", F.col("label").cast("double").alias("label"))
+    fixed, rest, counts = MD.term_counts(pipeline.getStages(), labelled)
+    fitted = MD.fit_counted(rest, counts if fitted_on is None else counts.filter(F.col("part") == fitted_on))
+    scored = MD.score_counted(fitted, counts, score_kind).select("part", "label", "score")
+    return PipelineModel(stages=fixed + fitted), auc_by_part(materialize(rows.sparkSession, scored), parts)
 
 
 def fit_sentiment_svm(spark, folder, rows: DataFrame | None = None) -> PipelineModel:
-    feats, cleaning = _stops(spark, folder)
-    rows = _labelled(spark, folder) if rows is None else rows
-    return MD.fit(MD.svm_pipeline(feats, cleaning), rows)
+    return MD.fit(_svm(spark, folder), _labelled(spark, folder) if rows is None else rows)
 
 
 def train_svm_sentiment(spark, folder, chunk_files=None):
     """Fit cleaning + TF-IDF + linear SVM on all reviews, save it (overwrite), report in-sample AUC."""
     rows = _labelled(spark, folder, chunk_files).withColumn("part", F.lit("train"))
-    model = fit_sentiment_svm(spark, folder, rows)
+    model, report = _fit_and_report(_svm(spark, folder), rows, ["train"])
     MD.save(model, model_path(spark, "linear_svc", folder), overwrite=True)
-    return _report(model, rows, ["train"], "raw")
+    return report
 
 
 def sentiment_model(spark, folder) -> PipelineModel:
@@ -78,16 +87,66 @@ def train_svm_one_file(spark, folder, source_file: str | None = None):
     """Fit on one chunk file and report AUC on the same rows (an in-sample figure); not saved."""
     one = C.one_file(read_table(spark, folder, "review_corpus"), source_file)
     rows = one.select("review_id", "text", label_ge4("stars").alias("label")).withColumn("part", F.lit("train"))
-    model = fit_sentiment_svm(spark, folder, rows)
-    return _report(model, rows, ["train"], "raw")
+    return _fit_and_report(_svm(spark, folder), rows, ["train"])[1]
 
 
 def train_svm_holdout(spark, folder, chunk_files=None):
     """60/20/20 split; every stage fitted on train; strict save to a new model version."""
     rows = C.train_validation_test(_labelled(spark, folder, chunk_files))
-    model = fit_sentiment_svm(spark, folder, rows.filter(F.col("part") == "train"))
+    model, report = _fit_and_report(_svm(spark, folder), rows, ["train", "validation", "test"])
     MD.save(model, model_path(spark, "linear_svc_holdout", folder, _new_version()), overwrite=False)
-    return _report(model, rows, ["train", "validation", "test"], "raw")
+    return report
+
+
+def tune_svm_sentiment(spark, folder, reg_params=(0.0, 0.01, 0.1, 1.0)):
+    """Fit the SVM with each regularisation on train rows and choose by AUC on validation rows.
+
+    The chosen pipeline is saved and alone meets the test rows.  All models share one set of features.
+    Ties go to the stronger regularisation; without both classes among the validation rows none is chosen.
+    """
+    rows = C.train_validation_test(_labelled(spark, folder)).select("part", "text", F.col("label").cast("double").alias("label"))
+    fixed, (idf, _), counts = MD.term_counts(_svm(spark, folder).getStages(), rows)
+    train, held_out = counts.filter("part = 'train'"), counts.filter("part = 'validation'")
+    idf = idf.fit(train)
+    fitted = {reg: [idf, MD.svm(reg).fit(idf.transform(train))] for reg in map(float, reg_params)}
+    scored = reduce(DataFrame.unionByName, [
+        MD.score_counted(stages, held_out).select(F.lit(str(reg)).alias("part"), "label", "score") for reg, stages in fitted.items()])
+    found = {float(r.part): r.auc_roc for r in auc_by_part(materialize(spark, scored), [str(reg) for reg in fitted]).collect()}
+    chosen = max((reg for reg in found if found[reg] is not None), key=lambda reg: (found[reg], reg), default=None)
+    test_auc = None
+    if chosen is not None:
+        MD.save(PipelineModel(stages=fixed + fitted[chosen]), model_path(spark, "linear_svc_tuned", folder), overwrite=True)
+        last = MD.score_counted(fitted[chosen], counts.filter("part = 'test'")).select("part", "label", "score")
+        test_auc = auc_by_part(materialize(spark, last), ["test"]).first().auc_roc
+    return spark.createDataFrame([(reg, auc, reg == chosen, test_auc if reg == chosen else None) for reg, auc in found.items()],
+                                 "reg_param double, validation_auc double, chosen boolean, test_auc double")
+
+
+def retrain_with_delivered_reviews(spark, folder, test_days: int = 30):
+    """Would delivered reviews improve the model?  Fit with and without them, compare on the newest ones.
+
+    Delivered reviews that the corpus lacks are split by when they were first seen: those of the last
+    ``test_days`` days test both models and take no part in fitting.  The retrained pipeline is saved
+    beside the current one, which stays in place.
+    """
+    known = read_table(spark, folder, "review_corpus").select("review_id")
+    delivered = materialize(spark, latest_review_versions(spark, folder, write=False).filter("rating is not null")
+                            .join(known, "review_id", "left_anti")
+                            .select("text", label_ge4("rating").alias("label"), "first_seen"))
+    cutoff = delivered.agg(F.max("first_seen") - F.make_dt_interval(hours=F.lit(24 * test_days))).scalar()
+    fresh = delivered.select("text", "label", F.when(F.col("first_seen") > cutoff, "test").otherwise("fresh").alias("part"))
+    rows = _labelled(spark, folder).select("text", "label", F.lit("corpus").alias("part")).unionByName(fresh)
+    fixed, rest, counts = MD.term_counts(_svm(spark, folder).getStages(), rows.withColumn("label", F.col("label").cast("double")))
+    test, scored = counts.filter("part = 'test'"), []
+    for name, parts in (("current", ["corpus"]), ("retrained", ["corpus", "fresh"])):
+        fitted = MD.fit_counted(rest, counts.filter(F.col("part").isin(parts)))
+        scored.append(MD.score_counted(fitted, test).select(F.lit(name).alias("part"), "label", "score"))
+    MD.save(PipelineModel(stages=fixed + fitted), model_path(spark, "linear_svc_retrained", folder), overwrite=True)
+    report = auc_by_part(materialize(spark, scored[0].unionByName(scored[1])), ["current", "retrained"])
+    n_fresh = counts.filter("part = 'fresh'").count()
+    return report.select(F.col("part").alias("model"),
+                         F.when(F.col("part") == "retrained", n_fresh).otherwise(0).cast("bigint").alias("n_fresh"),
+                         F.col("n_rows").alias("n_test"), F.col("n_positive").alias("n_test_positive"), "auc_roc")
 
 
 def train_from_json_chunks(spark, folder, chunk_files):
@@ -95,25 +154,23 @@ def train_from_json_chunks(spark, folder, chunk_files):
     lines = read_corpus_json(spark, chunk_files)
     rows = lines.filter(F.col("text").isNotNull()).select(
         "review_id", "text", label_ge4("stars").alias("label"), F.col("source_file").alias("part"))
-    model = fit_sentiment_svm(spark, folder, rows)
+    names = [r.source_file for r in lines.select("source_file").distinct().collect()]  # as many as files
+    model, report = _fit_and_report(_svm(spark, folder), rows, names, fitted_on=None)
     MD.save(model, model_path(spark, "linear_svc_chunks", folder), overwrite=True)
     sizes = lines.groupBy("source_file").agg(F.count("*").alias("n_lines"))
-    names = [r.source_file for r in sizes.select("source_file").collect()]  # as many as files
-    report = _report(model, rows, names, "raw").withColumnRenamed("part", "source_file")
-    return sizes.join(report, "source_file").select("source_file", "n_lines", "n_rows", "n_positive", "auc_roc")
+    return sizes.join(report.withColumnRenamed("part", "source_file"), "source_file").select("source_file", "n_lines", "n_rows", "n_positive", "auc_roc")
 
 
 def model_comparison(spark, folder):
     """Held-out AUC of the three classifiers, fitted on the train rows of one shared 60/20/20 split."""
     rows = materialize(spark, C.train_validation_test(_labelled(spark, folder)))
-    train = rows.filter(F.col("part") == "train")
     feats, cleaning = _stops(spark, folder)
     sizes = rows.agg(*[F.count(F.when(F.col("part") == p, 1)).alias(f"n_{p}") for p in ("train", "validation", "test")])
     reports = []
     for name, pipeline, score in [("linear_svm", MD.svm_pipeline(feats, cleaning), "raw"),
                                   ("naive_bayes", MD.naive_bayes_pipeline(feats), "probability"),
                                   ("boosted_trees", MD.gbt_pipeline(feats, cleaning, seed=42), "raw")]:
-        report = _report(MD.fit(pipeline, train), rows.filter(F.col("part") != "train"), ["validation", "test"], score)
+        _, report = _fit_and_report(pipeline, rows, ["validation", "test"], score)
         reports.append(report.agg(*[F.max(F.when(F.col("part") == p, F.col("auc_roc"))).alias(f"{p}_auc")
                                     for p in ("validation", "test")]).select(F.lit(name).alias("model"), "*"))
     found = reports[0].unionByName(reports[1]).unionByName(reports[2])
@@ -125,28 +182,28 @@ def train_naive_bayes(spark, folder, train_fraction: float = 0.8, chunk_files=No
     """Hashed term counts + multinomial naive Bayes, ranked by class-1 posterior."""
     feats, _ = _stops(spark, folder)
     rows = C.train_test(_labelled(spark, folder, chunk_files), train_fraction)
-    model = MD.fit(MD.naive_bayes_pipeline(feats), rows.filter(F.col("part") == "train"))
+    model, report = _fit_and_report(MD.naive_bayes_pipeline(feats), rows, ["train", "test"], "probability")
     MD.save(model, model_path(spark, "naive_bayes", folder), overwrite=True)
-    return _report(model, rows, ["train", "test"], "probability")
+    return report
 
 
-def _gbt(spark, folder, rows, train_part="train"):
+def _gbt(spark, folder, rows, parts):
     feats, cleaning = _stops(spark, folder)
-    return MD.fit(MD.gbt_pipeline(feats, cleaning, seed=42), rows.filter(F.col("part") == train_part))
+    return _fit_and_report(MD.gbt_pipeline(feats, cleaning, seed=42), rows, parts)
 
 
 def train_gbt(spark, folder, train_fraction: float = 0.6, chunk_files=None):
     rows = C.train_test(_labelled(spark, folder, chunk_files), train_fraction)
-    model = _gbt(spark, folder, rows)
+    model, report = _gbt(spark, folder, rows, ["train", "test"])
     MD.save(model, model_path(spark, "gbt", folder), overwrite=True)
-    return _report(model, rows, ["train", "test"], "raw")
+    return report
 
 
 def train_gbt_holdout(spark, folder, chunk_files=None):
     rows = C.train_validation_test(_labelled(spark, folder, chunk_files))
-    model = _gbt(spark, folder, rows)
+    model, report = _gbt(spark, folder, rows, ["train", "validation", "test"])
     MD.save(model, model_path(spark, "gbt_holdout", folder, _new_version()), overwrite=False)
-    return _report(model, rows, ["train", "validation", "test"], "raw")
+    return report
 
 
 def _nb_inputs(spark, folder):

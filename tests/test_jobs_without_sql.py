@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import corpus as C
+from reviewlens.operators import models as MD
 from reviewlens.operators.evaluation import auc_counts
 from reviewlens.plans import corpus as PC
 from reviewlens.plans import messages as PM
@@ -122,3 +123,28 @@ def test_corpus_backfill_laws(spark, sf001):
     assert per_text.filter(F.col("k") > 1).count() == 0
     share = {r.label: r.s for r in out.groupBy("label").agg(F.avg("prediction").alias("s")).collect()}
     assert share[1] > share[0]
+
+
+def test_tuning_chooses_on_validation_rows_and_saves(spark, sf001):
+    rows = PMod.tune_svm_sentiment(spark, sf001, (0.1, 1.0)).collect()
+    best = max(rows, key=lambda r: (r.validation_auc, r.reg_param))
+    assert [r.reg_param for r in rows if r.chosen] == [best.reg_param]
+    assert all((r.test_auc is not None) == r.chosen for r in rows)
+    # The same regularisation fitted by the hold-out job gives the same figures.
+    holdout = {r.part: r.auc_roc for r in PMod.train_svm_holdout(spark, sf001).collect()}
+    assert next(r.validation_auc for r in rows if r.reg_param == 0.1) == pytest.approx(holdout["validation"], abs=1e-3)
+    saved = MD.load(PMod.model_path(spark, "linear_svc_tuned", sf001), expected_kind="linear_svc")
+    assert saved.stages[-1].getRegParam() == best.reg_param
+
+
+def test_retraining_leaves_the_current_model_in_place(spark, sf001):
+    PMod.sentiment_model(spark, sf001)
+    path = PMod.model_path(spark, "linear_svc", sf001)
+    before = MD.load(path).stages[-1].coefficients
+    current, retrained = sorted(PMod.retrain_with_delivered_reviews(spark, sf001).collect())
+    latest = PM.latest_review_versions(spark, sf001, write=False).filter("rating is not null").join(
+        read_table(spark, sf001, "review_corpus"), "review_id", "left_anti")
+    assert current.n_fresh == 0 and retrained.n_fresh + retrained.n_test == latest.count()
+    assert (current.n_test, current.n_test_positive) == (retrained.n_test, retrained.n_test_positive)
+    assert MD.load(path).stages[-1].coefficients == before
+    assert MD.load(PMod.model_path(spark, "linear_svc_retrained", sf001)).stages[-1].coefficients != before

@@ -92,3 +92,18 @@ def test_rating_lists_and_average(spark):
     avg = {r.message_id: r for r in M.average_check(M.valid_messages(p)).collect()}
     assert avg["m3"].computed_average == 4.0 and avg["m3"].agrees
     assert avg["m2"].computed_average == 0.0 and not avg["m2"].agrees
+
+
+def test_salvage_gives_one_row_for_each_listed_review(spark):
+    # Made-up messages in which single reviews are broken.
+    cases = [("a", msg(reviews=[review(1), review(2, rating="4"), review(3, rating="10"), review(4, text=None), 7]), None),
+             ("b", msg(title=7, reviews=[review(5, rating=None), review(6, user=None), review(7, text="", rating=2.5)]), None),
+             ("c", msg(), None), ("d", "{bad", None), ("e", msg(reviews={"a": 1}), None)]
+    rows = M.salvage(M.parse(M.dedupe_parsed(raw_frame(spark, cases, copies=("a",))))).collect()
+    assert sorted((r.message_id, r.position, r.title, r.review_id, r.rating, r.outcome) for r in rows if r.message_id == "a") == [
+        ("a", 1, "Pizza Place", "r1", 5, "intact"), ("a", 2, "Pizza Place", "r2", 4, "repaired"),
+        ("a", 3, "Pizza Place", "r3", None, "repaired"), ("a", 4, "Pizza Place", "r4", 5, "lost"),
+        ("a", 5, "Pizza Place", None, None, "lost")]
+    assert sorted((r.position, r.title, r.rating, r.outcome) for r in rows if r.message_id == "b") == [
+        (1, None, None, "intact"), (2, None, 5, "repaired"), (3, None, None, "repaired")]
+    assert len(rows) == 8

@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
@@ -114,3 +115,26 @@ def test_trees_get_every_column_that_varies(spark, corpus):
     columns = {int(i) for v in vectors for i in v.indices}
     varying = {i for i in columns if len({float(v[i]) for v in vectors}) > 1}
     assert set(model.stages[-2].selectedFeatures) == varying
+
+
+def test_texts_are_read_once_for_a_fit(spark, corpus):
+    train, _ = corpus
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+    MD.fit(MD.svm_pipeline(["the"], ["the"]), train.mapInPandas(count, train.schema))
+    assert seen.value == train.count()
+
+
+def test_trees_see_a_sample_of_rows_beyond_their_bound(spark, corpus):
+    train, _ = corpus
+    fixed, rest, counts = MD.term_counts(MD.gbt_pipeline([], [], seed=1).getStages(), train.select("text", F.col("label").cast("double").alias("label")))
+    *_, selector, trees = MD.fit_counted(rest, counts)
+    columns = len(selector.selectedFeatures)
+    rows = PipelineModel(stages=[MD.IDF(inputCol="tf", outputCol="features").fit(counts), selector]).transform(counts)
+    assert MD.within_cells(rows, "selected", columns * train.count()) is rows
+    assert 0 < MD.within_cells(rows, "selected", columns * train.count() // 2).count() < 0.8 * train.count()
+    assert trees.numFeatures == columns
