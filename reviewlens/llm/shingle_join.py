@@ -306,7 +306,9 @@ def _connect(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFram
     everyone = stored(signatures(docs, words, percent), "signatures")
     copies = stored(equal_sets(everyone), "equal-sets")
     # Sizes and sketches are later read from the stored table, so the wide rows cross a shuffle only here.
-    open_parts = stored(agreeing_parts(everyone.join(copies, ["doc_id", "content"], "left_anti")), "agreeing-parts")
+    # Copies may be a large share of all documents, so this is a merge join at every size.
+    own = everyone.join(copies.select("doc_id", "content").hint("merge"), ["doc_id", "content"], "left_anti")
+    open_parts = stored(agreeing_parts(own), "agreeing-parts")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     roots = components(links)
     for seed in range(rounds + 1):
