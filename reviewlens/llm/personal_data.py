@@ -8,6 +8,8 @@ knows.  Everything is built from column functions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,35 @@ CANDIDATE = r"(?<!\S)[^\s0-9@\[({]*+[0-9@\[({]\S*+"
 #: digits is a number of its own, and a later single digit belongs to what follows.
 SPACED = (r"(?<!\S)(?!\(?(?:[0-9][^0-9\p{L}\s]{0,2}){7})\(?[0-9]++(?:[)/.-]{1,2}\(?[0-9]++)*+[)/-]?"
           r"(?:\x20\(?[0-9]{2,}+(?:[)/.-]{1,2}[0-9]++)*+(?![^\s]*[0-9\p{L}@])(?:[)/-](?=\x20))?)++")
+#: The rank of spans that may be identifiers; those of the fixed patterns count from 0.
+UNKNOWN = 9
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string,left:string,right:string>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], first: int, block: int = 128) -> Column:
+    """For each of an array's numbers, what ``merge`` makes of ``first`` and all numbers up to it.
+
+    Adding to an array copies it, so results are gathered in blocks: those of a block first, then
+    those of the blocks' last ones.
+    """
+    def scan(own: Column) -> Column:
+        return F.aggregate(own, F.array(F.lit(first).cast("long")),
+                           lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x))))
+
+    def connect(blocks: Column) -> Column:
+        before = F.slice(scan(F.transform(blocks, lambda own: F.element_at(own, -1))), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda own, x: F.transform(F.slice(own, 2, block), lambda y: merge(x, y))))
+
+    return let(values, lambda every: let(
+        F.transform(F.sequence(F.lit(0), ((F.size(every) - 1) / block).cast("int")),
+                    lambda i: scan(F.slice(every, i * block + 1, F.lit(block)))), connect))
+
+
 def occurrences(text: Column, pattern: str, hint: str, kind: Column, rank: int) -> Column:
     """All matches of a pattern with their places and the words beside them.
 
@@ -49,18 +77,35 @@ def occurrences(text: Column, pattern: str, hint: str, kind: Column, rank: int)
                       F.arrays_zip(matches.alias("m"), F.slice(pieces, F.lit(2), F.size(matches)).alias("p")),
                       lambda piece, x: F.struct(piece.alias("before"), x["m"].alias("value"), x["p"].alias("after")))
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), kind.alias("kind"), x["value"].alias("value"),
+    def span(x: Column, end: Column) -> Column:
+        return F.struct((end - F.length(x["value"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), kind.alias("kind"),
+                        x["value"].alias("value"),
                         F.lower(F.regexp_extract(F.right(x["before"], F.lit(40)), r"([\p{L}:]+)\s*$", 1)).alias("left"),
                         F.lower(F.regexp_extract(F.left(x["after"], F.lit(40)), r"^\s*([\p{L}:]+)", 1)).alias("right"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(SPAN))).alias("spans"))
 
-    empty = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(rows, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")),
-                        lambda s, x: add(s, x).cast(f"struct<at:bigint,spans:array<{SPAN}>>"), lambda s: s["spans"])
-    return F.when(F.contains(text, F.lit(hint)) if hint == "@" else text.rlike(hint), found).otherwise(empty)
+    def placed(found: Column) -> Column:
+        widths = F.transform(found, lambda x: (F.length(x["before"]) + F.length(x["value"])).cast("long"))
+        return F.zip_with(found, running(widths, lambda a, b: a + b, 0), span)
+
+    return (F.when(F.contains(text, F.lit(hint)) if hint == "@" else text.rlike(hint), let(rows, placed))
+            .otherwise(F.array()).cast(f"array<{SPAN}>"))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, whose ranks are lower, in order of place."""
+    never = -(1 << 62)
+
+    def compare(every: Column) -> Column:
+        def of_others(place: Callable[[Column], Column]) -> Column:
+            return F.transform(every, lambda x: F.when(x["rank"] < UNKNOWN, place(x)).otherwise(F.lit(never)))
+        # The furthest end of those that start earlier, and the nearest start (negated) of the later ones.
+        ends = running(of_others(lambda x: x["end"]), F.greatest, never)
+        starts = F.reverse(running(F.reverse(of_others(lambda x: -x["start"])), F.greatest, never))
+        around = F.zip_with(every, F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+        free = F.filter(around, lambda z: (z["x"]["rank"] == UNKNOWN) & (z["y"]["end"] <= z["x"]["start"]) & (-z["y"]["start"] >= z["x"]["end"]))
+        return F.transform(free, lambda z: z["x"])
+
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(let(F.array_sort(F.concat(spans, others)), compare))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -95,21 +140,24 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     def valid(kind: str):
         return lambda x: is_valid(kind, x["value"])
     base = [F.filter(occurrences(F.col("text"), p, HINTS[k], F.lit(k), n), valid(k)) for n, (k, p) in enumerate(PATTERNS.items())]
-    found = own.select("row", "doc_id", F.array_sort(F.concat(*base)).alias("base"),
-                       occurrences(F.col("text"), CANDIDATE, r"[0-9@\[({]", F.lit(""), 9).alias("runs"),
-                       occurrences(F.col("text"), SPACED, r"[0-9][)/-]?\x20\(?[0-9]{2}", F.lit(""), 9).alias("spaced"))
-
-    def meet(x: Column, y: Column) -> Column:
-        return (y["start"] < x["end"]) & (x["start"] < y["end"])
 
-    def unknown(x: Column) -> Column:
-        return _shape_of(x["value"]).isNotNull() & ~F.exists("base", lambda b: meet(x, b))
-
-    def alone(x: Column) -> Column:
-        return ~F.exists("spaced", lambda y: meet(x, y) & (_shape_of(y["value"]) == _shape_of(x["value"])))
+    def unknown(pattern: str, hint: str) -> Column:
+        found = F.transform(occurrences(F.col("text"), pattern, hint, F.lit(""), UNKNOWN),
+                            lambda x: x.withField("kind", _shape_of(x["value"])))
+        return F.filter(found, lambda x: x["kind"].isNotNull())
+    found = own.select("row", "doc_id", F.array_sort(F.concat(*base)).alias("base"),
+                       unknown(CANDIDATE, r"[0-9@\[({]").alias("runs"),
+                       unknown(SPACED, r"[0-9][)/-]?\x20\(?[0-9]{2}").alias("spaced"))
+    found = found.select("row", "doc_id", "base", apart_from(F.col("runs"), F.col("base")).alias("runs"),
+                         apart_from(F.col("spaced"), F.col("base")).alias("spaced"))
+
+    def alone(kind: str) -> Column:
+        def of_kind(spans: str, rank: int) -> Column:
+            return F.transform(F.filter(spans, lambda x: x["kind"] == kind), lambda x: x.withField("rank", F.lit(rank)))
+        return apart_from(of_kind("runs", UNKNOWN), of_kind("spaced", 0))
     # A run that is part of a spaced number of its kind is no candidate of its own.
-    return (found.select("row", "doc_id", "base", F.filter("runs", unknown).alias("runs"), F.filter("spaced", unknown).alias("spaced"))
-            .select("row", "doc_id", "base", F.concat(F.filter("runs", alone), "spaced").alias("others")))
+    others = F.concat(F.filter("runs", lambda x: ~x["kind"].isin("card", "phone")), alone("card"), alone("phone"), "spaced")
+    return found.select("row", "doc_id", "base", F.when(F.size("spaced") == 0, F.col("runs")).otherwise(others).alias("others"))
 
 
 def _shape_of(value: Column) -> Column:
@@ -128,7 +176,7 @@ def bootstrap(found: DataFrame, rounds: int = 3, least_seeds: int = 10, least_sc
     """
     seeds = found.select("row", F.explode("base").alias("x")).select("row", "x.*").withColumn("seed", F.lit(1.0))
     others = (found.select("row", F.explode("others").alias("x")).select("row", "x.*")
-              .withColumn("kind", _shape_of(F.col("value"))).withColumn("seed", F.lit(0.0)))
+              .withColumn("seed", F.lit(0.0)))
     beside = stored(seeds.unionByName(others).select(
         "row", "start", "end", "kind", "value", "seed",
         F.explode(F.array(F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right"))).alias("pattern"))
