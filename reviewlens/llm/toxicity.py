@@ -63,10 +63,10 @@ class NearestExamples:
         # Examples with like terms share a block, which makes the bounds tight.
         order = sorted(range(len(rows)), key=lambda i: (vectors[i][0].tolist(), i))
         self.ids, self.labels = [rows[i][0] for i in order], labels[order] if order else labels
-        self.weights = np.zeros((len(terms) + 1, -(-max(len(rows), 1) // BLOCK) * BLOCK), np.float32)
+        self.weights = np.zeros((-(-max(len(rows), 1) // BLOCK), len(terms) + 1, BLOCK), np.float32)
         for at, i in enumerate(order):
-            self.weights[vectors[i][0], at] = vectors[i][1]
-        self.bounds = self.weights.reshape(len(terms) + 1, -1, BLOCK).max(axis=2)
+            self.weights[at // BLOCK, vectors[i][0], at % BLOCK] = vectors[i][1]
+        self.bounds = np.ascontiguousarray(self.weights.max(axis=2).T)
         # Evenly spaced examples, each judged by all others, calibrate the score.
         judged = range(0, len(order), max(1, len(order) // 2000))
         votes = np.array([self._vote(*self._nearest(*vectors[order[at]], without=at)) for at in judged])
@@ -95,8 +95,9 @@ class NearestExamples:
             if len(best) == self.neighbours and bounds[block] <= best[-1]:
                 break
             own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            own = own[own != without]
-            best, near = np.concatenate([best, weights @ self.weights[at][:, own]]), np.concatenate([near, own])
+            kept = own != without
+            cosines = weights @ self.weights[block, at]
+            best, near = np.concatenate([best, cosines[:len(own)][kept]]), np.concatenate([near, own[kept]])
             order = np.argsort(-best, kind="stable")[:self.neighbours]
             best, near = best[order], near[order]
         return near, best
