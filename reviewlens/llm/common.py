@@ -38,6 +38,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", docs["text"].cast("string").alias("text"))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own below the shared storage folder; an open ``scratch_tables`` deletes it."""
     path = storage_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")

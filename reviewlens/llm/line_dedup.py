@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.common import kept_table, new_folder, read_documents, scratch_tables, stored, texts
+from reviewlens.llm.common import kept_table, new_folder, read_documents, scratch_tables, stored, texts, unused_name
 
 BLANK = b" \t\n\v\f\r"
 
@@ -92,23 +92,25 @@ def repeated_lines(lines: DataFrame, n_batches: int = 3) -> DataFrame:
     spark = lines.sparkSession
     cuts = lines.agg(F.percentile_approx("doc_id", [n / n_batches for n in range(1, n_batches)], 1000)).first()[0] or []
     runs, dropped = LineRuns(spark), []
-    for n in range(len(cuts) + 1):
-        batch = lines
-        if n:
-            batch = batch.filter(F.col("doc_id") > cuts[n - 1])
-        if n < len(cuts):
-            batch = batch.filter(F.col("doc_id") <= cuts[n])
-        fresh = stored(batch.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count("*").alias("holders")), "lines")
-        shared = []
-        for run in runs:
-            shared.append(fresh.select("key").join(run, "key"))
-            fresh = fresh.join(run, "key", "left_anti")
-        shared.append(fresh.filter("holders > 1").select("key", "owner"))
-        owners = reduce(DataFrame.unionByName, shared)
-        dropped.append(stored(batch.join(owners, "key").filter("doc_id > owner").select("doc_id", "key"), "dropped"))
-        if n < len(cuts):
-            runs.add(fresh.select("key", "owner"))
-    runs.forget()
+    try:
+        for n in range(len(cuts) + 1):
+            batch = lines
+            if n:
+                batch = batch.filter(F.col("doc_id") > cuts[n - 1])
+            if n < len(cuts):
+                batch = batch.filter(F.col("doc_id") <= cuts[n])
+            fresh = stored(batch.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count("*").alias("holders")), "lines")
+            shared = []
+            for run in runs:
+                shared.append(fresh.select("key").join(run, "key"))
+                fresh = fresh.join(run, "key", "left_anti")
+            shared.append(fresh.filter("holders > 1").select("key", "owner"))
+            owners = reduce(DataFrame.unionByName, shared)
+            dropped.append(stored(batch.join(owners, "key").filter("doc_id > owner").select("doc_id", "key"), "dropped"))
+            if n < len(cuts):
+                runs.add(fresh.select("key", "owner"))
+    finally:
+        runs.forget()
     return reduce(DataFrame.unionByName, dropped)
 
 
@@ -121,9 +123,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     stays null and counts as one empty line.  Rows of one id count as one document, rows without
     an id keep all lines, and a text that loses every line becomes empty.
     """
+    own_id, own_drops = unused_name(docs, "_doc_id"), unused_name(docs, "_drops")
     with scratch_tables(docs.sparkSession):
         drops = (repeated_lines(stored(document_lines(docs, least_chars), "document-lines"))
-                 .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list("key").alias("_drops")))
+                 .groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_list("key").alias(own_drops)))
         drops = kept_table(drops, "lines-to-drop")
     kept = docs.drop("n_lines", "n_dropped")
     columns_kept = kept.columns
@@ -133,7 +136,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     def rewrite(batches):
         for batch in batches:
             texts, totals, gone = [], [], []
-            for text, drop in zip(batch.column("text").cast(pa.binary()), batch.column("_drops").to_pylist()):
+            for text, drop in zip(batch.column("text").cast(pa.binary()), batch.column(own_drops).to_pylist()):
                 text = text.as_py()
                 lines = (text or b"").split(b"\n")
                 left = lines
@@ -150,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
                                              [*columns_kept, "n_lines", "n_dropped"])
 
-    return (kept.join(drops, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id").mapInArrow(rewrite, schema))
+    return (kept.join(drops, F.col("doc_id") == F.col(own_id), "left").drop(own_id).mapInArrow(rewrite, schema))
 
 
 def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
