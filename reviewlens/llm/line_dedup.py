@@ -114,13 +114,13 @@ def repeated_lines(lines: DataFrame, n_batches: int = 3) -> DataFrame:
     return reduce(DataFrame.unionByName, dropped)
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, with_counts: bool = True) -> DataFrame:
     """The documents without lines that a document with a smaller ``doc_id`` holds.
 
     Lines are compared without white space at their ends and with A-Z lower-cased; those under
     ``least_chars`` characters always stay.  The columns of ``docs`` are kept, with ``text``
-    rewritten, and ``n_lines`` (before) and ``n_dropped`` are added or replaced.  A null text
-    stays null and counts as one empty line.  Rows of one id count as one document, rows without
+    rewritten, and ``n_lines`` (before) and ``n_dropped`` are added or replaced; without
+    ``with_counts``, columns of these names are kept like all others.  A null text stays null and counts as one empty line.  Rows of one id count as one document, rows without
     an id keep all lines, and a text that loses every line becomes empty.
     """
     own_id, own_drops = unused_name(docs, "_doc_id"), unused_name(docs, "_drops")
@@ -128,10 +128,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
         drops = (repeated_lines(stored(document_lines(docs, least_chars), "document-lines"))
                  .groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_list("key").alias(own_drops)))
         drops = kept_table(drops, "lines-to-drop")
-    kept = docs.drop("n_lines", "n_dropped")
+    counts = ["n_lines", "n_dropped"] if with_counts else []
+    kept = docs.drop(*counts)
     columns_kept = kept.columns
-    schema = T.StructType([*kept.schema.fields, T.StructField("n_lines", T.LongType()),
-                           T.StructField("n_dropped", T.LongType())])
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(name, T.LongType()) for name in counts)])
 
     def rewrite(batches):
         for batch in batches:
@@ -150,8 +150,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
             at = batch.schema.get_field_index("text")
             columns = [batch.column(n) for n in columns_kept]
             columns[at] = pa.array(texts, pa.binary()).cast(batch.schema.field("text").type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
-                                             [*columns_kept, "n_lines", "n_dropped"])
+            columns += [pa.array(n, pa.int64()) for n in (totals, gone)][:len(counts)]
+            yield pa.RecordBatch.from_arrays(columns, [*columns_kept, *counts])
 
     return (kept.join(drops, F.col("doc_id") == F.col(own_id), "left").drop(own_id).mapInArrow(rewrite, schema))
 
