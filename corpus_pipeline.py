@@ -2,6 +2,10 @@
 
 Toxic documents go, lines that earlier documents hold go, one document of every group of near
 copies stays, documents that hold benchmark passages go, and the rest is packed into sequences.
+
+No stage drops a document for a null or empty text.  Rows of one id count as one document and go or
+stay together, save that toxicity is judged row by row; rows without an id are compared with no
+others and stay unless they are toxic.  Other columns pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the lines of earlier ones; a document may lose all of its text."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    return drop_repeated_lines(docs, with_counts=False)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
