@@ -21,11 +21,13 @@ from reviewlens.llm.shingle_join import dealt_in_blocks, near_duplicate_groups,
 from reviewlens.llm.token_counts import count_tokens
 from reviewlens.llm.toxicity import NearestExamples, score_toxicity
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
 @pytest.fixture(scope="module")
 def library():
+    if not os.path.exists(TOKENIZER):
+        pytest.skip("TOKENIZER_DIR names no folder with the tokenizer")
     return Tokenizer.from_file(TOKENIZER)
 
 
