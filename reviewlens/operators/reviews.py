@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import path_exists
+from reviewlens.session import materialize
 
 LATEST_COLUMNS = ["review_id", "title", "name", "text", "rating", "message_id",
                   "times_seen", "first_seen", "last_seen"]
@@ -164,8 +164,9 @@ def frequent_terms(texts: DataFrame, col: str, k: int) -> DataFrame:
                                 "approx_count": list(counters.values())})
 
     summaries = texts.select(col).mapInPandas(summarize, "term string, approx_count bigint")
-    merged = summaries.groupBy("term").agg(F.sum("approx_count").alias("approx_count"))
-    # The merged table holds at most k rows per partition; its (k+1)-th value is a scalar.
+    # Stored, as two parts of the plan read it: at most k rows per partition.  Texts are read once, and
+    # both parts see the same summaries, which depend on the order of the rows.
+    merged = materialize(texts.sparkSession, summaries.groupBy("term").agg(F.sum("approx_count").alias("approx_count")))
     cut = (merged.orderBy(F.desc("approx_count")).limit(k + 1)
                  .agg(F.when(F.count("*") > k, F.min("approx_count")).otherwise(F.lit(0)).alias("c")))
     threshold = cut.scalar()
