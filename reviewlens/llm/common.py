@@ -88,12 +88,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def kept_table(df: DataFrame, name: str) -> DataFrame:
-    """Like ``stored``, but the table outlives the open block of ``scratch_tables``."""
-    open_blocks, _scratch[:] = list(_scratch), []
+    """Like ``stored``, but the table outlives the open block of ``scratch_tables``.
+
+    If that block lies in another one, the table belongs to the outer one.
+    """
+    own = _scratch.pop() if _scratch else None
     try:
         return stored(df, name)
     finally:
-        _scratch[:] = open_blocks
+        if own is not None:
+            _scratch.append(own)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

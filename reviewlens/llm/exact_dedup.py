@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, stored, texts
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored, texts
 
 #: Texts in a bucket on average; a filter of this size takes some 75 KB.
 BUCKET_ROWS = 1 << 16
@@ -141,7 +141,11 @@ def mark_exact_copies(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     the largest ``doc_id`` stays.  Repeated rows of one id count in ``group_size``; all of them
     have ``kept`` true if their id stays.  An empty table gives no rows.
     """
-    digests = stored(text_digests(docs), "digests")
+    with scratch_tables(docs.sparkSession):
+        return kept_table(_mark(stored(text_digests(docs), "digests"), n_batches), "exact-copies")
+
+
+def _mark(digests: DataFrame, n_batches: int) -> DataFrame:
     n_buckets = max(1, digests.count() // n_batches // BUCKET_ROWS)
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
     snapshots: list[DataFrame] = []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlens.llm.common import read_documents, slices, stored, texts
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, slices, stored, texts
 
 
 #: A full stop or comma beside anything but white space, a Latin letter or a digit: one word with it.
@@ -215,4 +215,5 @@ def pack_collection(docs: DataFrame, tokenizer: str | None = None, window: int =
     Repeated rows are packed as often as they occur; an empty table gives no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(stored(cut_documents(docs, tokenizer, window), "pieces"), window)
+    with scratch_tables(docs.sparkSession):
+        return kept_table(pack(stored(cut_documents(docs, tokenizer, window), "pieces"), window), "packed-pieces")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, stored
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored
 
 #: The fixed patterns by kind, in the order in which kinds are listed.  Quantifiers do not give
 #: back, and a match starts at the beginning of a run, so long runs take linear time.
@@ -200,7 +200,11 @@ def extract_identifiers(docs: DataFrame) -> DataFrame:
     characters, the end excluded.  Null and empty texts give empty arrays.  Each row gives one row,
     repeated ones and those without an id too.
     """
-    found = stored(find_identifiers(docs), "identifiers")
+    with scratch_tables(docs.sparkSession):
+        return kept_table(_merge_spans(stored(find_identifiers(docs), "identifiers")), "personal-data")
+
+
+def _merge_spans(found: DataFrame) -> DataFrame:
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int") - 1
     short = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
     more = (bootstrap(found).groupBy("row")

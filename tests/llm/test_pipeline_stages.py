@@ -6,6 +6,9 @@ import random
 import pytest
 
 import corpus_pipeline as stages
+from reviewlens.llm.exact_dedup import mark_exact_copies
+from reviewlens.llm.personal_data import extract_identifiers
+from reviewlens.session import storage_path
 
 PASSAGE = "Which of the following rivers flows through the largest number of countries in the whole world?"
 ODD = [(901, None), (902, ""), (903, " \n"), (None, "A text without an id."), (904, "one"), (904, "one")]
@@ -65,3 +68,29 @@ def test_every_document_is_packed(spark, tmp_path, words):
     own = [p for p in pieces if p.doc_id == 1]
     assert sum(p.length for p in own) == own[0].doc_tokens > 2048 and len(own) > 1
     assert len(pieces) == len(own) + len(ODD)
+
+
+def tables_of(spark):
+    folder = storage_path(spark, "tables").removeprefix("file:")
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="packing needs the tokenizer")
+def test_a_run_leaves_only_its_result(spark, tmp_path, words):
+    rows = [(i, words(40) + " nastyword" * (i % 4 == 0)) for i in range(200)]
+    rows += [(301, rows[1][1]), (302, f"{words(10)} {PASSAGE}")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    before = tables_of(spark)
+    pieces = stages.run(spark, str(tmp_path))
+    assert [name.rsplit("-", 1)[0] for name in tables_of(spark) - before] == ["prepared-documents"]
+    tokens = {p.doc_id: p.doc_tokens for p in pieces.collect()}
+    # The copy lost its only line to the earlier document, so nothing but the end is left of it.
+    assert tokens[301] == 1 and tokens.keys() == {i for i, _ in rows[:200] if i % 4} | {301} | {i for i, _ in ODD}
+
+
+def test_copies_and_identifiers_leave_only_their_results(spark):
+    docs, before = table(spark, [(1, "Write to a@b.c"), (2, "write to A@b.c")]), tables_of(spark)
+    assert mark_exact_copies(docs).count() == extract_identifiers(docs).count() == 2 + len(ODD)
+    assert sorted(name.rsplit("-", 1)[0] for name in tables_of(spark) - before) == ["exact-copies", "personal-data"]
