@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, stored
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored
 from reviewlens.llm.decontamination import benchmark_passages
 from reviewlens.llm.line_dedup import drop_repeated_lines
 from reviewlens.llm.packing import pack_collection
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is stored before the next stage reads it."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the documents; each result is stored before the next stage reads it.
+
+    Only the last result outlives the run.
+    """
+    with scratch_tables(spark):
+        docs = read_documents(spark, sf_dir)
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        return kept_table(STAGES[-1][1](spark, docs, sf_dir), "prepared-documents")
