@@ -152,8 +152,30 @@ def drain_once(spark: SparkSession, raw: DataFrame, log_path: str,
     return last
 
 
+ERASED = "erased="
+
+
+def erase_results(spark: SparkSession, log_path: str, places: DataFrame) -> None:
+    """Take results out of the log for good, given their ``message_id, position``.
+
+    The places are added beside the batches and every reader leaves them out, so no committed batch
+    is ever rewritten and a message whose results are gone still counts as consumed.
+    """
+    found = places.join(results(read_log(spark, log_path)), ["message_id", "position"], "left_semi")
+    if not found.isEmpty():
+        done = V.committed_batches(spark, log_path, ERASED)
+        found.select("message_id", "position").write.mode("overwrite").parquet(
+            V.batch_path(log_path, max(done, default=0) + 1, ERASED))
+
+
 def read_log(spark: SparkSession, log_path: str, fmt: str = "parquet") -> DataFrame:
-    return V.read_batches(spark, log_path, OUTCOME_SCHEMA, fmt=fmt)
+    """All outcomes but the erased results."""
+    log = V.read_batches(spark, log_path, OUTCOME_SCHEMA, fmt=fmt)
+    if not V.committed_batches(spark, log_path, ERASED):
+        return log
+    places = T.StructType([OUTCOME_SCHEMA["message_id"], OUTCOME_SCHEMA["position"]])
+    erased = V.read_batches(spark, log_path, places, ERASED)
+    return log.join(erased, ["message_id", "position"], "left_anti").select(log.columns)
 
 
 def results(log: DataFrame, with_sentiment: bool = True) -> DataFrame:
