@@ -24,6 +24,15 @@ def training_corpus(raw: DataFrame) -> DataFrame:
                .dropDuplicates(["review_id"]))
 
 
+def distinct_versions(raw: DataFrame) -> DataFrame:
+    """``review_id, stars, text`` of all rows with text; equal rows count once, changed ones of an id each count.
+
+    Rows are compared by a digest of their text, so jobs that need no text do not shuffle it.
+    """
+    rows = raw.filter(F.col("text").isNotNull()).select("review_id", "stars", "text", F.sha2("text", 256).alias("_digest"))
+    return rows.dropDuplicates(["review_id", "stars", "_digest"]).drop("_digest")
+
+
 def one_file(raw: DataFrame, source_file: str | None = None) -> DataFrame:
     """Rows of one chunk file (default: the smallest file name) as training rows."""
     if source_file is None:

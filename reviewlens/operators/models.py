@@ -8,6 +8,7 @@ stages instead of refitting them on the rows being scored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -148,6 +149,25 @@ def score_counted(stages: list, counts: DataFrame, score_kind: str = "raw") -> D
     return scored.select(*counts.columns, vector_to_array(F.col(vector))[1].alias("score"))
 
 
+def out_of_fold_scores(pipeline: Pipeline, rows: DataFrame, folds: int) -> DataFrame:
+    """Add ``score`` to labelled rows, each by a model whose stages were all fitted on the other folds.
+
+    ``rows`` has ``fold`` from 0 to ``folds`` - 1, and ``label``.  The score is NULL if the other folds lack a class.
+    Texts are cleaned and counted once for all models.
+    """
+    _, rest, counts = term_counts(pipeline.getStages(), rows.withColumn("_text", F.col("text")))
+    held = {(r.fold, r.label) for r in counts.select("fold", "label").distinct().collect()}  # at most two for each fold
+    scored = []
+    for fold in range(folds):
+        own = counts.filter(F.col("fold") == fold)
+        if len({label for other, label in held if other != fold}) == 2:
+            own = score_counted(fit_counted(rest, counts.filter(F.col("fold") != fold)), own)
+        else:
+            own = own.withColumn("score", F.lit(None).cast("double"))
+        scored.append(own.withColumn("text", F.col("_text")).select(*rows.columns, "score"))
+    return reduce(DataFrame.unionByName, scored)
+
+
 def cleans(model: PipelineModel) -> bool:
     """Whether the pipeline starts by cleaning the text."""
     return isinstance(model.stages[0], ReviewCleaner)

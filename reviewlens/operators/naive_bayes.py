@@ -11,10 +11,10 @@ at most 2 x B rows whatever the corpus size, so scoring broadcasts it safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.hashing import NUM_BUCKETS
+from reviewlens.functions.hashing import NUM_BUCKETS, bucket_counts
 from reviewlens.session import materialize
 
 
@@ -82,3 +82,22 @@ def score(docs: DataFrame, counts: DataFrame, w: DataFrame, key: str) -> DataFra
     pred = F.when(s1 > s0, F.lit(1.0)).otherwise(F.lit(0.0))
     return out.select("*", F.when(F.col("has_text"), prob).alias("probability"),
                       F.when(F.col("has_text"), pred).alias("prediction")).drop("_s0", "_s1")
+
+
+def sentiment_drivers(tf: DataFrame, w: DataFrame, k: int = 10) -> DataFrame:
+    """Per title and direction, the ``k`` terms that speak most for it and most against it.
+
+    ``tf`` has ``title, term, tf``, one row per review and term.  A term weighs as much as its bucket tells
+    class 1 from class 0; its impact is that weight times its occurrences.  Terms of buckets that no
+    training review hit are left out.
+    """
+    per_title = tf.groupBy("title", "term").agg(F.sum("tf").cast("bigint").alias("occurrences"), F.count("*").alias("n_reviews"))
+    per_bucket, _ = class_table(w)
+    placed = bucket_counts(per_title.withColumn("_terms", F.array("term")), "_terms").drop("count")
+    # per_bucket has at most B rows (B = number of buckets): a bounded broadcast.
+    found = (placed.join(F.broadcast(per_bucket), "bucket")
+             .withColumn("impact", F.round(F.col("occurrences") * (F.col("theta1") - F.col("theta0")), 6)).filter("impact <> 0")
+             .withColumn("direction", F.when(F.col("impact") > 0, "for").otherwise("against")))
+    strongest = Window.partitionBy("title", "direction").orderBy(F.desc(F.abs("impact")), "term")
+    return (found.withColumn("rank", F.row_number().over(strongest)).filter(F.col("rank") <= k)
+            .select("title", "direction", "rank", "term", "occurrences", "n_reviews", "impact"))

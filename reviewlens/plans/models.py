@@ -219,6 +219,28 @@ def naive_bayes_weights(spark, folder):
     return NB.weights(counts, labelled.select("review_id", "label"))
 
 
+def business_sentiment_drivers(spark, folder, k: int = 10):
+    """The words in each business's delivered reviews that speak most for it and most against it."""
+    feats, _ = _stops(spark, folder)
+    reviews = C.distinct_versions(read_table(spark, folder, "review_corpus")).withColumn("label", label_ge4("stars"))
+    counts = TM.hashed_counts(TM.filtered_tokens(reviews, feats, keep=("label",)), keep=("label",))
+    w = materialize(spark, NB.weights(counts, reviews.select("review_id", "label")))
+    tokens = TM.filtered_tokens(latest_review_versions(spark, folder, write=False), feats, keep=("title",))
+    return NB.sentiment_drivers(TM.term_counts(tokens, keep=("title",)).filter("term <> ''"), w, k)
+
+
+def suspect_star_labels(spark, folder, folds: int = 5):
+    """Historical reviews with the verdict of a model that never saw their text, to find stars that contradict it."""
+    rows = (C.distinct_versions(read_table(spark, folder, "review_corpus").filter(F.col("stars").isNotNull()))
+            .withColumn("label", label_ge4("stars").cast("double"))
+            .withColumn("fold", C.split_bucket("text", folds).cast("int")))
+    scored = MD.out_of_fold_scores(_svm(spark, folder), rows, folds)
+    prediction = F.when(F.col("score") > 0, 1.0).when(F.col("score").isNotNull(), 0.0)
+    return scored.withColumn("prediction", prediction).select(
+        "review_id", "stars", "text", F.col("label").cast("int").alias("label"), "fold", "score", "prediction",
+        (F.col("prediction") != F.col("label")).alias("suspect"))
+
+
 def naive_bayes_score_requests(spark, folder):
     feats, _ = _stops(spark, folder)
     w = materialize(spark, naive_bayes_weights(spark, folder))
