@@ -3,7 +3,7 @@ and frequent words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.session import materialize
@@ -103,8 +103,8 @@ def rollup(valid: DataFrame, latest: DataFrame) -> DataFrame:
 TOTAL_COLUMNS = ["n_messages", "n_reviews", "rating_sum", "rating_count", "ones", "twos", "threes", "fours", "fives"]
 
 
-def review_totals(latest: DataFrame, sign: int = 1) -> DataFrame:
-    """What each current review adds to its title, or takes from it if ``sign`` is -1."""
+def review_totals(latest: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What each current review adds to its title, or takes from it where ``sign`` is -1."""
     rating = F.col("rating")
     stars = [F.when(rating == i, sign).otherwise(0).alias(name) for i, name in enumerate(TOTAL_COLUMNS[4:], 1)]
     return latest.select("title", F.lit(0).alias("n_messages"), F.lit(sign).alias("n_reviews"),

@@ -336,6 +336,14 @@ SELECT m.title, m.n_messages::BIGINT AS n_messages, coalesce(r.n_reviews, 0)::BI
        coalesce(r.fives, 0)::BIGINT AS fives
 FROM msgs m LEFT JOIN revs r ON r.title = m.title"""
 
+NEGATIVE_STREAKS_SQL = _MESSAGES_CTE + _LATEST_CTE + """,
+placed AS (SELECT *, count(*) FILTER (WHERE rating >= 4) OVER (PARTITION BY title ORDER BY first_seen, review_id) AS place,
+                  count(*) FILTER (WHERE rating >= 4) OVER (PARTITION BY title) AS total
+           FROM latest WHERE rating BETWEEN 1 AND 5)
+SELECT title, arg_min(review_id, (first_seen, review_id)) AS first_review_id, count(*)::BIGINT AS n_reviews,
+       min(first_seen) AS started_at, max(first_seen) AS ended_at, place = total AS is_open
+FROM placed WHERE rating <= 3 GROUP BY title, place, total HAVING count(*) >= 3"""
+
 HOURLY_RATINGS_SQL = _MESSAGES_CTE + """,
 per_msg AS (SELECT json_extract_string(data, '$.title') AS title, date_trunc('hour', publish_time) AS hour,
                    message_id, len(elems) AS n_rev FROM checked WHERE valid),

@@ -76,10 +76,10 @@ def stream_score_messages(spark, folder):
 
 
 def _review_tables(spark, folder):
-    """One stream keeps the reviews table and the roll-up; a job finds done what the other has read."""
-    tables = _state(spark, "review_tables", folder, "tables")
+    """One stream keeps reviews, roll-up and streaks; a job finds done what the others have read."""
+    tables = _state(spark, "review_changes", folder, "tables")
     RT.run_review_tables(spark, table_path(folder, "review_messages"), tables,
-                         _state(spark, "review_tables", folder, "checkpoint"))
+                         _state(spark, "review_changes", folder, "checkpoint"))
     return tables
 
 
@@ -93,6 +93,11 @@ def stream_business_rollup(spark, folder):
     return RT.read_rollup(spark, _review_tables(spark, folder))
 
 
+def stream_negative_streaks(spark, folder, min_reviews: int = 3):
+    """Businesses that got at least ``min_reviews`` negative reviews with no positive one between them."""
+    return RT.read_streaks(spark, _review_tables(spark, folder), min_reviews)
+
+
 def hourly_ratings_stream(spark, folder):
     table = _state(spark, "hourly_ratings_stream", folder, "hourly")
     ckpt = _state(spark, "hourly_ratings_stream", folder, "checkpoint")

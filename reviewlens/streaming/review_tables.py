@@ -1,7 +1,8 @@
-"""The reviews table and the roll-up by title, kept current from the message stream.
+"""The reviews table, the roll-up by title and streaks of negative reviews, kept current from the message stream.
 
 Each micro-batch appends one folder of changes: the versions of the reviews it delivers, what it adds
-to and takes from the totals of each title, and the ids of its messages.  Readers merge the changes.
+to and takes from the totals of each title, the streaks of the days whose reviews it changes, and the ids
+of its messages.  Readers merge the changes.
 When the changes since the last merged copy have grown to its size, a new merged copy is written, so a
 batch never rewrites the table and all merges together write about twice its size.
 
@@ -11,12 +12,15 @@ below it, so stops and restarts leave no trace.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.operators import messages as M
 from reviewlens.operators import reviews as R
+from reviewlens.operators import streaks as ST
 from reviewlens.operators.scoring import consumed_ids, publish_day
 from reviewlens.sources import versioned as V
 from reviewlens.streaming.messages import message_stream, run_batches
@@ -26,7 +30,7 @@ CHANGE_SCHEMA = T.StructType(
         ("review_id", T.StringType()), ("title", T.StringType()), ("name", T.StringType()),
         ("text", T.StringType()), ("rating", T.IntegerType()), ("message_id", T.StringType()),
         ("times_seen", T.LongType()), ("first_seen", T.TimestampType()), ("last_seen", T.TimestampType())]]
-    + [T.StructField(c, T.LongType()) for c in R.TOTAL_COLUMNS]
+    + [T.StructField(c, T.LongType()) for c in R.TOTAL_COLUMNS + ["code", "votes", "positives", "part", "written"]]
     + [T.StructField("kind", T.StringType()), T.StructField("publish_date", T.DateType())])
 
 PARTITIONS = ["kind", "publish_date"]
@@ -64,6 +68,11 @@ def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
     return R.rollup_of_totals(_changes(spark, table_path, "total"))
 
 
+def read_streaks(spark: SparkSession, table_path: str, min_reviews: int = 3) -> DataFrame:
+    """One row per streak of negative reviews of a title."""
+    return ST.joined_streaks(ST.latest_runs(_changes(spark, table_path, "run")), min_reviews)
+
+
 def add_batch(batch: DataFrame, table_path: str, number: int) -> None:
     """Append the changes that a batch of raw messages makes to the tables as they were before it."""
     spark = batch.sparkSession
@@ -71,18 +80,25 @@ def add_batch(batch: DataFrame, table_path: str, number: int) -> None:
     marks = V.read_batches(spark, table_path, CHANGE_SCHEMA, below=number)
     new = M.dedupe_parsed(batch).join(consumed_ids(marks, days), "message_id", "left_anti")
     parsed = M.parse(new).persist()
+    valid = M.valid_messages(parsed)
+    latest = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
+    # Only rows of delivered reviews are merged; what follows needs neither texts nor names.
+    before = R.merge_versions(_changes(spark, table_path, "review", below=number).select(*R.LATEST_COLUMNS)
+                              .join(latest.select("review_id"), "review_id", "left_semi"))
+    after = R.merge_versions(before.unionByName(latest))
+    changed = reduce(DataFrame.unionByName, [rows.select("title", "review_id", "rating", "first_seen", F.lit(sign).alias("sign"))
+                                             for rows, sign in ((before, -1), (after, 1))]).persist()
     try:
-        valid = M.valid_messages(parsed)
-        latest = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
-        # Only rows of delivered reviews are merged; the totals need neither texts nor names.
-        before = R.merge_versions(_changes(spark, table_path, "review", below=number).select(*R.LATEST_COLUMNS)
-                                  .join(latest.select("review_id"), "review_id", "left_semi"))
-        after = R.merge_versions(before.unionByName(latest))
-        totals = R.sum_totals(R.message_totals(valid).unionByName(R.review_totals(after))
-                              .unionByName(R.review_totals(before, -1)))
+        totals = R.sum_totals(R.message_totals(valid).unionByName(R.review_totals(changed, F.col("sign"))))
+        votes = ST.votes(changed)
+        review_days = [r[0] for r in votes.select("publish_date").distinct().collect()]  # as many as dates
+        held = _changes(spark, table_path, "vote", below=number).filter(F.col("publish_date").isin(review_days))
+        standing = ST.standing_votes(held.select(*ST.VOTE, "votes").unionByName(votes))
+        runs = ST.runs_of_days(standing, votes).withColumn("written", F.lit(number))
         ids = parsed.select("message_id", publish_day().alias("publish_date"))
-        _write({"review": latest, "total": totals, "message": ids}, V.batch_path(table_path, number))
+        _write({"review": latest, "total": totals, "vote": votes, "run": runs, "message": ids}, V.batch_path(table_path, number))
     finally:
+        changed.unpersist()
         parsed.unpersist()
 
 
@@ -95,13 +111,15 @@ def merge_changes(spark: SparkSession, table_path: str) -> bool:
     if len(since) < 2 or V.size_in_bytes(spark, since) < V.size_in_bytes(spark, copy):
         return False
     _write({"review": read_reviews(spark, table_path),
-            "total": R.sum_totals(_changes(spark, table_path, "total"))}, V.batch_path(table_path, batches[-1], MERGED))
+            "total": R.sum_totals(_changes(spark, table_path, "total")),
+            "vote": ST.standing_votes(_changes(spark, table_path, "vote")),
+            "run": ST.latest_runs(_changes(spark, table_path, "run"))}, V.batch_path(table_path, batches[-1], MERGED))
     return True
 
 
 def run_review_tables(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
                       files_per_trigger: int | None = None) -> None:
-    """Bring both tables up to date with every message that the stream has not seen, then stop."""
+    """Bring all tables up to date with every message that the stream has not seen, then stop."""
     def each(batch: DataFrame, epoch_id: int) -> None:
         add_batch(batch, table_path, epoch_id + 1)
         merge_changes(batch.sparkSession, table_path)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 import uuid
 
@@ -126,6 +127,36 @@ def test_streamed_tables_equal_the_batch_jobs(spark, work, rows):
     assert sorted(map(str, RT.read_rollup(spark, table).collect())) == sorted(map(str, R.rollup(valid, want).collect()))
 
 
+def test_streaks_follow_late_and_changed_reviews(spark, work):
+    # Made-up deliveries: ratings, titles and first days of few reviews change all the time.
+    random.seed(5)
+    t0, current, first = dt.datetime(2025, 3, 1, 12, 0), {}, {}
+    table = os.path.join(work, "tables")
+    for number in range(1, 7):
+        rows = []
+        for k in range(8):
+            name, rating, title = f"r{random.randrange(30):02}", random.choice([1, 1, 2, 3, 5, None]), random.choice("AAAB")
+            time = t0 + dt.timedelta(hours=random.randrange(100))
+            body = {"title": title, "average_rating": 3, "reviews": [{"id": name, "text": "x", "rating": rating, "user": {"name": "A"}}]}
+            rows.append((f"{number}{k}", time, json.dumps(body), None, "sub"))
+            current[name] = max(current.get(name, (dt.datetime.min, "")), (time, f"{number}{k}", title, rating), key=lambda x: x[:2])
+            first[name] = min(first.get(name, time), time)
+        RT.add_batch(spark.createDataFrame(rows + rows[:2], schemas.REVIEW_MESSAGES), table, number)
+        RT.merge_changes(spark, table)
+        want = set()
+        for title in "AB":
+            run = []
+            own = sorted((first[name], name, rating) for name, (_, _, t, rating) in current.items() if t == title and rating)
+            for time, name, rating in [*own, (None, None, None)]:
+                if rating and rating < 4:
+                    run.append((time, name))
+                    continue
+                if len(run) > 1:
+                    want.add((title, run[0][1], len(run), run[0][0], run[-1][0], rating is None))
+                run = []
+        assert {tuple(r) for r in RT.read_streaks(spark, table, min_reviews=2).collect()} == want
+
+
 def test_changes_are_appended_and_merged_at_times(spark, work):
     table = os.path.join(work, "tables")
     merged = []
