@@ -1,31 +1,13 @@
-"""Connected components of links between documents, by alternating star operations."""
+"""Connected components of links between documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewlens.llm.common import stored
+from reviewlens.operators import components as shared
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Rows ``id, root`` for every end of the links ``a, b``: the smallest id that links reach.
-
-    Each round hangs the larger neighbours of a node below its smallest one, then the smaller
-    ones.  Trees flatten to stars in a logarithmic number of rounds; every round is stored, so
-    neither plans nor lost executors add up.
-    """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .filter("a <> b").distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:  # only stars are left as they are
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = state
-        both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both_ways.groupBy(F.col("a").alias("b")).agg(F.least(F.min("b"), F.min("a")).alias("m"))
-        edges = stored(edges.join(least, "b").select("a", F.col("m").alias("b")).distinct(), "links")
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-                       .unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+    """Rows ``id, root`` for every end of the links ``a, b``; intermediate tables go with the open ``scratch_tables``."""
+    return shared.components(links, lambda df: stored(df, "links"))
