@@ -32,10 +32,24 @@ def filtered_tokens(corpus: DataFrame, stop_words: Iterable[str], keep: tuple[st
                          remove_stop_words(feature_tokens("text"), stop_words).alias("filtered"))
 
 
-def term_counts(tokens: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per review and distinct term with its count ``tf``."""
-    return (tokens.select("review_id", *keep, F.explode("filtered").alias("term"))
-                  .groupBy("review_id", *keep, "term").agg(F.count("*").cast("int").alias("tf")))
+def term_counts(tokens: DataFrame, keep: tuple[str, ...] = (), one_row_each: bool = False) -> DataFrame:
+    """One row per review and distinct term with its count ``tf``.
+
+    If the caller knows that ``tokens`` has one row for each review (``one_row_each``), the terms are
+    counted inside the rows.  A task then holds the terms of one review, not those of all its reviews.
+    """
+    if not one_row_each:
+        return (tokens.select("review_id", *keep, F.explode("filtered").alias("term"))
+                      .groupBy("review_id", *keep, "term").agg(F.count("*").cast("int").alias("tf")))
+    # Equal terms lie side by side once sorted; a run ends where the next one starts.
+    ordered = tokens.select("review_id", *keep, F.sort_array("filtered").alias("_terms"))
+    placed = F.transform("_terms", lambda term, at: F.struct(term.alias("term"), at.alias("at")))
+    runs = ordered.withColumn("_runs", F.filter(
+        placed, lambda run: (run["at"] == 0) | ~run["term"].eqNullSafe(F.get("_terms", run["at"] - 1))))
+    counted = F.transform("_runs", lambda run, k: F.struct(
+        run["term"].alias("term"),
+        (F.coalesce(F.get("_runs", k + 1)["at"], F.size("_terms")) - run["at"]).alias("tf")))
+    return runs.select("review_id", *keep, F.inline(counted))
 
 
 def document_frequency(tf: DataFrame, n_docs) -> DataFrame:

@@ -21,7 +21,7 @@ def _tf_and_df(spark, folder, read_again=True):
     """Term counts and document frequencies; the counts are stored if the caller reads them again."""
     c = corpus(spark, folder)
     n_docs = c.select(F.count("*")).scalar()
-    tf = TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features")))
+    tf = TM.term_counts(TM.filtered_tokens(c, stop_word_list(spark, folder, "features")), one_row_each=True)
     if read_again:
         tf = materialize(spark, tf)
     return tf, TM.document_frequency(tf, n_docs)

@@ -1,13 +1,17 @@
 """Hashed term buckets equal HashingTF; term statistics laws."""
 
 import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import NUM_BUCKETS
 from reviewlens.operators import terms as TM
 from reviewlens.operators.reviews import frequent_terms
+from reviewlens.plans import terms as PT
 
 
 def murmur3(data, seed=42):
@@ -66,6 +70,31 @@ def test_tf_idf_and_hot_term_split(spark):
     assert len(common) == 50 and all(abs(r.weight) < 1e-12 for r in common)
 
 
+def test_terms_are_counted_inside_rows(spark):
+    rows = [("a", ["b", "", "b", "a", None, None, "b"]), ("b", []), (None, ["x", "é"]), ("c", None), ("d", [""])]
+    tokens = spark.createDataFrame(rows, "review_id string, filtered array<string>")
+    got = [tuple(r) for r in TM.term_counts(tokens, one_row_each=True).collect()]
+    want = [(i, term, n) for i, terms in rows for term, n in Counter(terms or []).items()]
+    assert Counter(got) == Counter(want)
+    # Without that promise, rows of one id are counted together.
+    assert {(r.term, r.tf) for r in TM.term_counts(tokens.union(tokens)).filter("review_id = 'a'").collect()} == {
+        ("b", 6), ("", 2), ("a", 2), (None, 4)}
+
+
+@pytest.mark.parametrize("job", [PT.tf_idf_terms])
+def test_no_task_holds_the_terms_of_all_its_reviews(spark, tmp_path, monkeypatch, capsys, job):
+    rows = [(f"r{i % 9}", f"good  pizza good w{i % 9}") for i in range(12)]
+    spark.createDataFrame(rows, "review_id string, text string").write.parquet(f"{tmp_path}/review_corpus.parquet")
+    spark.createDataFrame([("features", "the")], "list_name string, word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    for module in (PT, TM):  # nothing is stored, so the plan of the result shows every step
+        monkeypatch.setattr(module, "materialize", lambda spark, df: df)
+    result = job(spark, str(tmp_path))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"keys=\[review_id#\d+, term#", plan)
+    assert {r.term for r in result.collect()} == {"", "good", "pizza", *(f"w{i}" for i in range(9))}
+
+
 def test_frequent_terms_bounds(spark):
     rnd = random.Random(3)
     words = [f"w{min(int(rnd.expovariate(0.3)), 60)}" for _ in range(5000)]
