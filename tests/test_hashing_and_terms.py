@@ -81,7 +81,7 @@ def test_terms_are_counted_inside_rows(spark):
         ("b", 6), ("", 2), ("a", 2), (None, 4)}
 
 
-@pytest.mark.parametrize("job", [PT.tf_idf_terms, PT.count_vector_features, PT.count_vocabulary])
+@pytest.mark.parametrize("job", [PT.tf_idf_terms, PT.count_vector_features, PT.count_vocabulary, PT.term_document_frequency])
 def test_no_task_holds_the_terms_of_all_its_reviews(spark, tmp_path, monkeypatch, capsys, job):
     rows = [(f"r{i % 9}", f"good  pizza good w{i % 9}") for i in range(12)]
     spark.createDataFrame(rows, "review_id string, text string").write.parquet(f"{tmp_path}/review_corpus.parquet")
