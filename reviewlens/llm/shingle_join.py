@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reviewlens.llm.common import kept_table, read_documents, scratch_tables, stored, texts
+from reviewlens.llm.common import kept_table, read_documents, scratch_tables, slices, stored, texts
 from reviewlens.llm.components import components
 
 #: Bytes of the shortest sketch that screens pairs; sketches have two bits at least for each shingle.
@@ -136,7 +136,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     band_type = pa.list_(pa.struct([("shared", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
     def sign(batches):
-        for batch in batches:
+        for batch in slices(batches, "text"):
             rows = []
             for text in batch.column("text").cast(pa.binary()):
                 own = shingle_set(text.as_py() or b"", words)
@@ -181,7 +181,7 @@ def agreeing_parts(signed: DataFrame) -> DataFrame:
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Rows ``id, shingles``: the sorted 64-bit shingle hashes of each document."""
     def sets(batches):
-        for batch in batches:
+        for batch in slices(batches, "text"):
             own = [shingle_set(x.as_py() or b"", words).tobytes() for x in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["id", "shingles"])
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -199,7 +199,7 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     def linked(batches):
-        for batch in batches:
+        for batch in slices(batches, "x"):
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)

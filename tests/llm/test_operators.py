@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from reviewlens.llm.line_dedup import drop_repeated_lines
 from reviewlens.llm.line_quality import LineChain, line_features, score_quality
 from reviewlens.llm.packing import best_fit_plan, pack_collection
 from reviewlens.llm.personal_data import extract_identifiers
-from reviewlens.llm.shingle_join import dealt_in_blocks, near_duplicate_groups, near_in_blocks, signatures
+from reviewlens.llm.shingle_join import dealt_in_blocks, near_duplicate_groups, near_in_blocks, shingle_sets, signatures
 from reviewlens.llm.token_counts import count_tokens
 from reviewlens.llm.toxicity import NearestExamples, score_toxicity
 
@@ -188,3 +189,13 @@ def test_a_sample_has_one_row_for_each_id(spark):
 def test_digest_of_kept_text(odd_documents):
     row = next(r for r in mark_exact_copies(odd_documents).collect() if r.doc_id == 2)
     assert row.text_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_near_duplicates_sign_large_batches_in_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": [f"w{i} " * 300_000 for i in range(12)]})
+    for step in (signatures(docs, 4, 85), shingle_sets(docs, 4)):
+        pieces = list(step([batch]))
+        assert max(piece.num_rows for piece in pieces) <= 4  # a piece holds about 4 MB of text
+        assert [i for piece in pieces for i in piece.column(0).to_pylist()] == list(range(12))
