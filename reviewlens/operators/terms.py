@@ -98,22 +98,40 @@ def hashed_counts(tokens: DataFrame, num_buckets: int = hashing.NUM_BUCKETS,
     return hashing.bucket_counts(tokens.select("review_id", *keep, "filtered"), "filtered", num_buckets)
 
 
-def vocabulary_drift(historical: DataFrame, delivered: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def reviews_by_term(reviews: DataFrame, stop_words: Iterable[str], one_row_each: bool = False) -> DataFrame:
+    """term, reviews: how many reviews contain each term except the empty one; rows of one id form one review.
+
+    A review with a single row counts once for each of its distinct terms, so only reviews with several rows
+    are told apart by id.  ``one_row_each`` says that the caller knows that there are none of these.
+    """
+    repeated = F.lit(None).cast("string")
+    if not one_row_each:
+        rows = reviews.groupBy("review_id").agg(F.count("*").alias("_rows"))
+        reviews = hot_split_join(reviews, rows, "review_id", "_rows")
+        repeated = F.when(F.col("_rows") > 1, F.col("review_id"))
+    tokens = filtered_tokens(reviews.withColumn("_repeated", repeated), stop_words, keep=("_repeated",))
+    return (tokens.select("_repeated", F.explode(F.array_distinct("filtered")).alias("term"))
+                  .filter(F.col("term") != "")
+                  .groupBy("term", "_repeated").agg(F.count("*").alias("_n"))
+                  .groupBy("term").agg(F.sum(F.when(F.col("_repeated").isNull(), F.col("_n")).otherwise(1)).alias("reviews")))
+
+
+def vocabulary_drift(historical: DataFrame, delivered: DataFrame, stop_words: Iterable[str],
+                     delivered_once: bool = False) -> DataFrame:
     """Per term, how many historical and delivered reviews contain it, their shares, and the ratio of these.
 
     Both inputs have ``review_id, text``.  Rows of one id form one review; rows without id or text are none.
+    ``delivered_once`` says that the caller knows that ``delivered`` has one row for each review.
     """
     stop_words = list(stop_words)
 
-    def containing(reviews, side):
+    def containing(reviews, side, one_row_each=False):
         reviews = reviews.filter(F.col("review_id").isNotNull() & F.col("text").isNotNull())
         total = reviews.select(F.count_distinct("review_id")).scalar()
-        terms = (filtered_tokens(reviews, stop_words).select("review_id", F.explode("filtered").alias("term"))
-                 .filter(F.col("term") != "").distinct()
-                 .groupBy("term").agg(F.count("*").alias(f"{side}_reviews")))
+        terms = reviews_by_term(reviews, stop_words, one_row_each).withColumnRenamed("reviews", f"{side}_reviews")
         return terms, total
 
-    (old, n_old), (new, n_new) = containing(historical, "historical"), containing(delivered, "delivered")
+    (old, n_old), (new, n_new) = containing(historical, "historical"), containing(delivered, "delivered", delivered_once)
     both = old.join(new, "term", "full").fillna(0, ["historical_reviews", "delivered_reviews"])
     shares = both.select("*", *[
         F.coalesce(F.try_divide(F.col(f"{side}_reviews").cast("double"), total), F.lit(0.0)).alias(f"{side}_share")

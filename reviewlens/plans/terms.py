@@ -61,7 +61,7 @@ def hashed_term_counts(spark, folder, num_buckets: int = NUM_BUCKETS):
 def vocabulary_drift(spark, folder):
     """Has delivered text moved away from the historical reviews that the model learned from?"""
     return TM.vocabulary_drift(read_table(spark, folder, "review_corpus"), latest_review_versions(spark, folder, write=False),
-                               stop_word_list(spark, folder, "features"))
+                               stop_word_list(spark, folder, "features"), delivered_once=True)
 
 
 def top_terms_by_label(spark, folder, k: int = 20):

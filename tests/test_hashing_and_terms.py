@@ -123,3 +123,19 @@ def test_vocabulary_drift(spark):
                    "sushi": (0, 1, 0.0, 0.5, None)}
     none = TM.vocabulary_drift(old, new.limit(0), []).filter("term = 'good'").first()
     assert tuple(none) == ("good", 2, 0, 1.0, 0.0, 0.0)
+
+
+def test_vocabulary_drift_tells_only_repeated_reviews_apart(spark, capsys):
+    rows = [("a", "good pizza"), ("a", "good pasta good"), ("a", "good pizza"), ("a", None), ("b", "good  pizza"),
+            ("c", ""), ("d", "   "), (None, "good pizza"), *((f"r{i}", "good") for i in range(2000)), ("r7", "good sushi")]
+    reviews = spark.createDataFrame(rows, "review_id string, text string")
+    want = {"good": 2002, "pizza": 2, "pasta": 1, "sushi": 1}
+    drift = TM.vocabulary_drift(reviews, reviews, [])
+    assert {r.term: (r.historical_reviews, r.delivered_reviews) for r in drift.collect()} == {t: (n, n) for t, n in want.items()}
+    assert drift.filter("term = 'pizza'").first().historical_share == 2 / 2004
+    drift.explain()
+    assert not re.search(r"keys=\[review_id#\d+, term#", capsys.readouterr().out)
+
+    once = reviews.groupBy("review_id").agg(F.min("text").alias("text"))
+    told, found = (TM.vocabulary_drift(reviews, once, [], delivered_once=x).orderBy("term").collect() for x in (True, False))
+    assert told == found
