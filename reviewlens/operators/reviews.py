stream_negative_streaks: find delivered versions once and leave texts out of merges

Symptom: each batch moved the texts of its reviews through the shuffle more often than it wrote them, and read the texts of all reviews held so far.
Evidence: on 200,000 messages the newest versions were worked out twice, with 154 and 156 MB of shuffle of 660 MB in all, though streaks and totals need no texts.
Fix: a batch works out its newest versions once and keeps them until it is written. Held reviews are read and merged without texts and names, and message payloads are no longer kept once they are parsed.
Effect: at 1 GB of input CPU 661 -> 593 s, shuffle 0.77 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.54 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 195 -> 175 MB; at 6 GB of input CPU 985 -> 941 s, shuffle 4.21 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 25.51 -> 9.10 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 512 -> 403 MB; with hot keys, at 1 GB of input CPU 643 -> 618 s, shuffle 0.77 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 1.54 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 195 -> 175 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.session import materialize
 
-LATEST_COLUMNS = ["review_id", "title", "name", "text", "rating", "message_id",
-                  "times_seen", "first_seen", "last_seen"]
+VERSION_COLUMNS = ["title", "name", "text", "rating", "message_id"]
+LATEST_COLUMNS = ["review_id", *VERSION_COLUMNS, "times_seen", "first_seen", "last_seen"]
 
 
 def latest_versions(flat: DataFrame) -> DataFrame:
@@ -34,18 +34,18 @@ def latest_versions(flat: DataFrame) -> DataFrame:
 def merge_versions(rows: DataFrame) -> DataFrame:
     """One row per review id from several latest-version tables put together (``LATEST_COLUMNS`` form).
 
+    Columns of a version that the rows don't have, such as long texts, are left out of the result.
     The newest version wins (publish time, then message id); counts of distinct
     messages add up, which is exact when the tables hold disjoint messages.
     """
     order = F.struct("last_seen", "message_id")
-    version = F.struct("title", "name", "text", "rating", "message_id")
+    version = [c for c in VERSION_COLUMNS if c in rows.columns]
     agg = (rows.groupBy("review_id")
-               .agg(F.max_by(version, order).alias("v"),
+               .agg(F.max_by(F.struct(*version), order).alias("v"),
                     F.sum("times_seen").cast("bigint").alias("times_seen"),
                     F.min("first_seen").alias("first_seen"),
                     F.max("last_seen").alias("last_seen")))
-    return agg.select("review_id", "v.title", "v.name", "v.text", "v.rating", "v.message_id",
-                      "times_seen", "first_seen", "last_seen")
+    return agg.select("review_id", *[f"v.{c}" for c in version], "times_seen", "first_seen", "last_seen")
 
 
 def merge_reviews_table(spark: SparkSession, latest: DataFrame, path: str) -> DataFrame:

@@ -79,13 +79,15 @@ def add_batch(batch: DataFrame, table_path: str, number: int) -> None:
     days = [r[0] for r in batch.select(publish_day()).distinct().collect()]  # as many as dates
     marks = V.read_batches(spark, table_path, CHANGE_SCHEMA, below=number)
     new = M.dedupe_parsed(batch).join(consumed_ids(marks, days), "message_id", "left_anti")
-    parsed = M.parse(new).persist()
+    # Stored without the payloads, which nothing below reads again.
+    parsed = M.parse(new).select("message_id", "publish_time", "title", "average_rating", "_reviews", "valid").persist()
     valid = M.valid_messages(parsed)
-    latest = R.latest_versions(M.flatten(valid, keep=("publish_time",)))
+    latest = R.latest_versions(M.flatten(valid, keep=("publish_time",))).persist()
     # Only rows of delivered reviews are merged; what follows needs neither texts nor names.
-    before = R.merge_versions(_changes(spark, table_path, "review", below=number).select(*R.LATEST_COLUMNS)
+    delivered = latest.drop("text", "name")
+    before = R.merge_versions(_changes(spark, table_path, "review", below=number).select(*delivered.columns)
                               .join(latest.select("review_id"), "review_id", "left_semi"))
-    after = R.merge_versions(before.unionByName(latest))
+    after = R.merge_versions(before.unionByName(delivered))
     changed = reduce(DataFrame.unionByName, [rows.select("title", "review_id", "rating", "first_seen", F.lit(sign).alias("sign"))
                                              for rows, sign in ((before, -1), (after, 1))]).persist()
     try:
@@ -99,6 +101,7 @@ def add_batch(batch: DataFrame, table_path: str, number: int) -> None:
         _write({"review": latest, "total": totals, "vote": votes, "run": runs, "message": ids}, V.batch_path(table_path, number))
     finally:
         changed.unpersist()
+        latest.unpersist()
         parsed.unpersist()
 
 

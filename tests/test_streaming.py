@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 import tempfile
 import uuid
 
@@ -167,6 +168,29 @@ def test_changes_are_appended_and_merged_at_times(spark, work):
     assert RT.read_reviews(spark, table).count() == 5
 
 
+def test_a_batch_reads_no_texts_of_held_reviews(spark, work, monkeypatch, capsys):
+    table, rows = os.path.join(work, "tables"), made_up_messages()
+    RT.add_batch(spark.createDataFrame(rows[:7], schemas.REVIEW_MESSAGES), table, 1)
+    votes = RT.ST.votes
+    monkeypatch.setattr(RT.ST, "votes", lambda changed: changed.explain() or votes(changed))
+    RT.add_batch(spark.createDataFrame(rows[7:], schemas.REVIEW_MESSAGES), table, 2)
+    held = [x for x in re.findall("ReadSchema: (.*)", capsys.readouterr().out) if "rating:" in x]
+    assert held and not any("text:" in x or "name:" in x for x in held)
+    assert {r.review_id: r.text for r in RT.read_reviews(spark, table).collect()} == {
+        "r0": "bad pizza 10", "r1": "good pizza 11", "r2": "good pizza 7", "r3": "bad pizza 8", "r4": "good pizza 9"}
+
+
+def test_versions_merge_the_same_without_texts(spark):
+    day = dt.datetime(2025, 3, 1)
+    rows = spark.createDataFrame(
+        [("a", "T", "n", "old", 1, "1", 1, day, day), ("a", None, None, None, None, "2", 2, day, day + dt.timedelta(1)),
+         ("b", "T", "n", "x", 5, "1", 1, day, day), ("b", "U", "n", "y", 4, "10", 1, day, day)],
+        RT.CHANGE_SCHEMA[:len(R.LATEST_COLUMNS)])
+    whole, short = R.merge_versions(rows), R.merge_versions(rows.drop("name", "text"))
+    assert sorted(map(str, short.collect())) == sorted(map(str, whole.drop("name", "text").collect()))
+    assert {(r.review_id, r.text, r.times_seen) for r in whole.collect()} == {("a", None, 3), ("b", "y", 2)}
+
+
 def test_a_batch_reads_only_its_own_dates(spark, work):
     log = os.path.join(work, "log")
     raw = spark.createDataFrame(made_up_messages(), schemas.REVIEW_MESSAGES)
