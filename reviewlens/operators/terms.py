@@ -41,14 +41,15 @@ def term_counts(tokens: DataFrame, keep: tuple[str, ...] = (), one_row_each: boo
     if not one_row_each:
         return (tokens.select("review_id", *keep, F.explode("filtered").alias("term"))
                       .groupBy("review_id", *keep, "term").agg(F.count("*").cast("int").alias("tf")))
-    # Equal terms lie side by side once sorted; a run ends where the next one starts.
+    # Equal terms lie side by side once sorted; a run ends where the next one starts.  Runs are kept as the
+    # places where they start, so that only distinct terms are put into rows.
     ordered = tokens.select("review_id", *keep, F.sort_array("filtered").alias("_terms"))
-    placed = F.transform("_terms", lambda term, at: F.struct(term.alias("term"), at.alias("at")))
-    runs = ordered.withColumn("_runs", F.filter(
-        placed, lambda run: (run["at"] == 0) | ~run["term"].eqNullSafe(F.get("_terms", run["at"] - 1))))
-    counted = F.transform("_runs", lambda run, k: F.struct(
-        run["term"].alias("term"),
-        (F.coalesce(F.get("_runs", k + 1)["at"], F.size("_terms")) - run["at"]).alias("tf")))
+    starts = F.transform("_terms", lambda term, at: F.when(
+        (at == 0) | ~term.eqNullSafe(F.get("_terms", at - 1)), at))
+    runs = ordered.withColumn("_starts", F.array_compact(starts))
+    counted = F.transform("_starts", lambda at, k: F.struct(
+        F.get("_terms", at).alias("term"),
+        (F.coalesce(F.get("_starts", k + 1), F.size("_terms")) - at).alias("tf")))
     return runs.select("review_id", *keep, F.inline(counted))
 
 

@@ -95,6 +95,16 @@ def test_no_task_holds_the_terms_of_all_its_reviews(spark, tmp_path, monkeypatch
     assert {r.term for r in result.collect()} == {"", "good", "pizza", *(f"w{i}" for i in range(9))}
 
 
+def test_terms_counted_inside_a_review_equal_grouped_ones(spark, capsys):
+    rows = [("a", ["b", "", "a", "b", "", "b"]), ("b", []), ("c", None), (None, ["x", "x"]), ("d", ["x"]), ("e", [None, "y", None])]
+    tokens = spark.createDataFrame(rows, "review_id string, filtered array<string>")
+    inside = TM.term_counts(tokens, one_row_each=True)
+    assert Counter(map(tuple, inside.collect())) == Counter(map(tuple, TM.term_counts(tokens).collect()))
+    inside.explain()
+    # A row is made for each distinct term, not for each token.
+    assert capsys.readouterr().out.count("struct(") == 1
+
+
 def test_frequent_terms_bounds(spark):
     rnd = random.Random(3)
     words = [f"w{min(int(rnd.expovariate(0.3)), 60)}" for _ in range(5000)]
